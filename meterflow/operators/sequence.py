@@ -5,10 +5,10 @@ task.  When one meter holds a large share of all rows, that task sorts and
 buffers all of it.  The helpers here avoid that:
 
 * :func:`index_rows` numbers the rows of each series (``pos`` from 0 in time
-  order) after a range shuffle on ``(series, order)``, so a long series is
-  spread over many range partitions; partition-local numbers are shifted by
-  the row counts of the earlier runs of the same series, which is a small
-  table of one row per (series, partition).
+  order).  Each series' time range is cut into slices sized to hold about
+  ``block_rows`` rows, rows are numbered inside their slice, and the numbers
+  are shifted by the counts of earlier slices (a small table of one row per
+  series and slice), so a long series is numbered by many tasks.
 * :func:`over_rows` evaluates row-frame window expressions (lags, trailing
   means, differences) inside fixed-size blocks of ``pos``.  Each block also
   receives a copy of the last ``lookback`` rows of the block before it (a
@@ -36,30 +36,48 @@ _BLK = "_blk"
 _HALO = "_halo"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def index_rows(df: DataFrame, key: str, order: Sequence[str], pos: str = "pos",
-               partitions: int | None = None) -> DataFrame:
+def _order_number(df: DataFrame, col: str) -> Column:
+    """The ordering column as a long (microseconds for timestamps), zone-free."""
+    dtype = df.schema[col].dataType.typeName()
+    if dtype in ("timestamp_ntz", "timestamp"):
+        return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(col).cast("timestamp_ntz"))
+    return F.col(col).cast("long")
+
+
+def index_rows(df: DataFrame, key: str, order: str, pos: str = "pos",
+               count: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``pos``: the 0-based position of each row within its ``key`` in ``order``.
 
-    ``order`` must identify a row within its key (ties would be numbered in
-    an arbitrary order).  Rows are range-partitioned on ``(key, *order)`` so
-    a single long series spans many partitions.
+    ``order`` (a timestamp or integer column) must be unique within a key.
+    Each key's range of ``order`` is cut into equal-width slices sized to
+    hold about ``block_rows`` rows, rows are numbered inside their slice, and
+    the numbers are shifted by the row counts of the earlier slices, a small
+    table of one row per (key, slice).  The result depends only on the data,
+    so a recomputed partition always gets the same numbers.  With ``count``
+    set, the series length is added under that name.
     """
-    order = list(order)
-    n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]) \
-        .withColumn("_run", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(key, "_run").orderBy(*order)) - 1)
-    runs = local.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(key, "_run", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return (local.join(runs, [key, "_run"])
+    u = _order_number(df, order)
+    d = df.withColumn("_u", u)
+    stats = d.groupBy(key).agg(F.min("_u").alias("_u0"), F.max("_u").alias("_u1"),
+                               F.count(F.lit(1)).alias("_n"))
+    span = (F.col("_u1") - F.col("_u0") + F.lit(1)).cast("double")
+    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(block_rows)) / F.col("_n")))
+    stats = stats.select(key, "_u0", width.cast("long").alias("_width"),
+                         *([F.col("_n").alias(count)] if count else []))
+    sliced = d.join(stats, key).withColumn(
+        "_slice", F.floor((F.col("_u") - F.col("_u0")) / F.col("_width")).cast("long"))
+    local = sliced.withColumn(
+        "_i", F.row_number().over(Window.partitionBy(key, "_slice").orderBy("_u")) - 1)
+    sizes = local.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
+                           .alias("_off"))
+    return (local.join(offsets, [key, "_slice"])
             .withColumn(pos, (F.col("_i") + F.col("_off")).cast("long"))
-            .drop("_run", "_i", "_off"))
+            .drop("_u", "_u0", "_width", "_slice", "_i", "_off"))
 
 
 def series_length(df: DataFrame, key: str, name: str = "n") -> DataFrame:

@@ -34,7 +34,7 @@ def _by_key(rows):
 @pytest.mark.parametrize("block", [2, 5, 1 << 17])
 def test_index_lag_rolling(spark, block):
     df, rows = _series(spark)
-    idx = seq.index_rows(df, "k", ["t"], partitions=5)
+    idx = seq.index_rows(df, "k", "t", block_rows=block)
     out = seq.lag_rows(idx, "k", "pos", {"l1": ("v", 1), "l2": ("v", 2)}, block_rows=block)
     out = seq.rolling_means(out, "k", "pos", "v", {"m2": 2}, block_rows=block)
     got = {(r.k, r.t): r for r in out.collect()}
@@ -55,7 +55,7 @@ def test_index_lag_rolling(spark, block):
 @pytest.mark.parametrize("block", [1, 3, 1 << 17])
 def test_fill_and_suffix(spark, block):
     df, rows = _series(spark, seed=11)
-    idx = seq.index_rows(df, "k", ["t"], partitions=3)
+    idx = seq.index_rows(df, "k", "t", block_rows=block)
     filled = seq.fill_forward(idx, "k", "pos", ["v"], block_rows=block)
     smin = seq.suffix_min(idx, "k", "pos", "v", block_rows=block)
     got_f = {(r.k, r.t): r.v for r in filled.collect()}
@@ -72,7 +72,7 @@ def test_fill_and_suffix(spark, block):
 @pytest.mark.parametrize("block", [1, 4, 1 << 17])
 def test_first_at_least(spark, block):
     df, rows = _series(spark, seed=3)
-    idx = seq.index_rows(df.where("v is not null"), "k", ["t"])
+    idx = seq.index_rows(df.where("v is not null"), "k", "t", block_rows=block)
     by_key = _by_key([r for r in rows if r[2] is not None])
     queries = []
     for k, seq_rows in by_key.items():
