@@ -60,7 +60,7 @@ def step_label(ts: Column) -> Column:
 def two_decimals(value: Column) -> Column:
     """Value rounded half away from zero to two decimals, always showing two digits."""
     rounded = F.round(value.cast("decimal(38,10)"), 2)
-    return F.format_string("%.2f", rounded.cast("decimal(38,2)"))
+    return rounded.cast("decimal(38,2)").cast("string")
 
 
 def log_time_text(ts: Column) -> Column:

@@ -218,3 +218,25 @@ def first_at_least(rows: DataFrame, queries: DataFrame, key: str, pos: str, valu
     for c in fields:
         out = out.withColumn(f"hit_{c}", F.col(f"_hit.{c}"))
     return out.drop("_hit")
+
+
+def latest_before(rows: DataFrame, queries: DataFrame, key: str, pos: str = "pos",
+                  ts: str = "ts", at: str = "at", strict: bool = True) -> DataFrame:
+    """For each query ``(key, at)``, the ``pos`` of the latest row with ``ts`` before ``at``.
+
+    Rows carry a dense ``pos``.  Each row owns the time span up to the next
+    row's ``ts``; a query falls into exactly one span, found by an equi-join on
+    the key with a range condition, so no query is paired with every row of
+    its series.  Adds ``before_pos`` (null when no row precedes ``at``).
+    """
+    nxt = rows.select(key, (F.col(pos) - 1).alias(pos), F.col(ts).alias("_next_ts"))
+    spans = rows.select(key, pos, ts).join(nxt, [key, pos], "left").alias("s")
+    q = queries.alias("q")
+    if strict:
+        inside = ((F.col(f"s.{ts}") < F.col(f"q.{at}"))
+                  & (F.col("s._next_ts").isNull() | (F.col(f"q.{at}") <= F.col("s._next_ts"))))
+    else:
+        inside = ((F.col(f"s.{ts}") <= F.col(f"q.{at}"))
+                  & (F.col("s._next_ts").isNull() | (F.col(f"q.{at}") < F.col("s._next_ts"))))
+    cond = (F.col(f"q.{key}") == F.col(f"s.{key}")) & inside
+    return q.join(spans, cond, "left").select("q.*", F.col(f"s.{pos}").alias("before_pos"))
