@@ -62,3 +62,27 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_shared_path(spark: SparkSession, name: str) -> str:
     """A new, unused table folder under the shared checkpoint folder."""
     return shared_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_FLAG = "meterflow.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``meterflow`` package importable in executor Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions refer to library code by module,
+    so executors must be able to import it.  The package folder is zipped once
+    per session and added with ``addPyFile``, which copies it to every
+    executor.  Nothing is done when the package is already installed there
+    (the flag can be preset to ``true`` in the session configuration).
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="meterflow-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "meterflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="meterflow")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
