@@ -1,26 +1,34 @@
 """Parsing of the time text found in meter exports, workbooks and load files.
 
-Times are parsed by pulling the numeric fields out with a regular expression
-and building the value with ``try_make_timestamp_ntz``.  That keeps the result
-a naive timestamp independent of the session time zone, accepts one- or
-two-digit fields, and turns impossible dates (``2/30/2023``, ``0/0/0000``)
-into null instead of failing the job.
+The text is checked once against the expected layout with a regular
+expression, split once into its numeric fields, and the value is built with
+``try_make_timestamp_ntz``.  That keeps the result a naive timestamp that does
+not depend on the session time zone, accepts one- or two-digit fields, and
+turns impossible dates (``2/30/2023``, ``0/0/0000``) into null instead of
+failing the job.
+
+Parsing is a DataFrame step (:func:`with_parsed_time`) rather than a single
+column expression: the stripped text and its fields are computed once as
+helper columns, so the optimizer never copies the string work into every
+field it extracts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading and trailing spaces and tabs are removed before parsing.
 _EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 
 # Meter export time: M/D/YYYY h:mm:ss AM|PM, month, day and hour with one or two digits.
-METER_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
+METER_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
 # Workbook time, first form: MM/DD/YY hh:mm AM|PM, year 2000 plus YY.
-WORKBOOK_US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$"
+WORKBOOK_US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2} [AaPp][Mm]$"
 # Workbook and load-file time, ISO form: YYYY-MM-DD HH:MM:SS.
-ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+_SEPARATORS = r"[/: -]"
 
 
 def strip_blanks(text: Column) -> Column:
@@ -28,66 +36,72 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_BLANKS, "")
 
 
-def _fields(text: Column, pattern: str):
-    """Accessor for the numbered integer groups of ``pattern`` in ``text``."""
-    def field(idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx).try_cast("int")
-    return field
+def is_blank(text: Column) -> Column:
+    """True when the text is null or empty after removing surrounding blanks."""
+    return text.isNull() | (strip_blanks(text) == F.lit(""))
+
+
+def nan_to_null(value: Column) -> Column:
+    """Treat floating-point NaN as a missing value."""
+    return F.when(~F.isnan(value), value)
+
+
+def _field(parts: Column, i: int) -> Column:
+    return parts[i].try_cast("int")
 
 
 def _twelve_hour(hour: Column, meridiem: Column) -> Column:
     """Hour of a 12-hour clock to 0..23; null when the hour is not 1..12."""
     pm = F.upper(meridiem) == F.lit("PM")
-    valid = (hour >= 1) & (hour <= 12)
-    return F.when(valid, F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-
+    return F.when((hour >= 1) & (hour <= 12),
+                  F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
 
-def _checked(match: Column, y, mo, d, h, mi, s) -> Column:
-    ok = match & (mi < 60) & (s < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
+def _build(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
+    ok = (mi < 60) & (s < 60) & (h < 24)
+    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)).cast("timestamp_ntz")
 
-def parse_meter_time(text: Column) -> Column:
-    """Export time text to ``timestamp_ntz``; null when blank or unparseable."""
-    t = strip_blanks(text)
-    match = t.rlike(METER_TIME_PATTERN)
-    g = _fields(t, METER_TIME_PATTERN)
-    meridiem = F.regexp_extract(t, METER_TIME_PATTERN, 7)
-    hour = _twelve_hour(g(4), meridiem)
-    return _checked(match, g(3), g(1), g(2), hour, g(5), g(6)).cast("timestamp_ntz")
 
+def _meter(text: Column, parts: Column) -> Column:
+    hour = _twelve_hour(_field(parts, 3), parts[6])
+    ts = _build(_field(parts, 2), _field(parts, 0), _field(parts, 1), hour,
+                _field(parts, 4), _field(parts, 5))
+    return F.when(text.rlike(METER_TIME_PATTERN), ts)
 
-def parse_iso_time(text: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` text (surrounding blanks allowed) to ``timestamp_ntz``."""
-    t = strip_blanks(text)
-    match = t.rlike(ISO_TIME_PATTERN)
-    g = _fields(t, ISO_TIME_PATTERN)
-    return _checked(match & (g(4) < 24), g(1), g(2), g(3), g(4), g(5), g(6)).cast("timestamp_ntz")
 
+def _workbook_us(text: Column, parts: Column) -> Column:
+    hour = _twelve_hour(_field(parts, 3), parts[5])
+    ts = _build(_field(parts, 2) + F.lit(2000), _field(parts, 0), _field(parts, 1), hour,
+                _field(parts, 4), F.lit(0))
+    return F.when(text.rlike(WORKBOOK_US_PATTERN), ts)
 
-def _parse_workbook_us(t: Column) -> Column:
-    match = t.rlike(WORKBOOK_US_PATTERN)
-    g = _fields(t, WORKBOOK_US_PATTERN)
-    meridiem = F.regexp_extract(t, WORKBOOK_US_PATTERN, 6)
-    hour = _twelve_hour(g(4), meridiem)
-    return _checked(match, g(3) + F.lit(2000), g(1), g(2), hour, g(5), F.lit(0))
 
+def _iso(text: Column, parts: Column) -> Column:
+    ts = _build(_field(parts, 0), _field(parts, 1), _field(parts, 2), _field(parts, 3),
+                _field(parts, 4), _field(parts, 5))
+    return F.when(text.rlike(ISO_TIME_PATTERN), ts)
 
-def parse_workbook_time(text: Column) -> Column:
-    """Workbook date text to ``timestamp_ntz``.
 
-    Tried first as ``MM/DD/YY hh:mm AM|PM`` (year 2000 plus YY, AM/PM in any
-    case), then as ``YYYY-MM-DD HH:MM:SS``; null when neither parses.
-    """
-    t = strip_blanks(text)
-    return F.coalesce(_parse_workbook_us(t).cast("timestamp_ntz"), parse_iso_time(t))
+_LAYOUTS = {
+    "meter": lambda t, p: _meter(t, p),
+    "workbook": lambda t, p: F.coalesce(_workbook_us(t, p), _iso(t, p)),
+    "iso": lambda t, p: _iso(t, p),
+}
 
 
-def is_blank(text: Column) -> Column:
-    """True when the text is null or empty after removing surrounding blanks."""
-    return text.isNull() | (strip_blanks(text) == F.lit(""))
+def with_parsed_time(df: DataFrame, text_col: str, out_col: str, layout: str) -> DataFrame:
+    """Add ``out_col``: ``text_col`` parsed as ``layout`` (meter, workbook or iso).
 
+    * ``meter``: ``M/D/YYYY h:mm:ss AM|PM`` (export files);
+    * ``workbook``: ``MM/DD/YY hh:mm AM|PM`` (year 2000 plus YY), else
+      ``YYYY-MM-DD HH:MM:SS``;
+    * ``iso``: ``YYYY-MM-DD HH:MM:SS``.
 
-def nan_to_null(value: Column) -> Column:
-    """Treat floating-point NaN as a missing value."""
-    return F.when(~F.isnan(value), value)
+    Surrounding spaces and tabs are ignored and AM/PM may be in any case.
+    The result is null when the text is blank or does not parse.
+    """
+    build = _LAYOUTS[layout]
+    d = df.withColumn("_time_text", strip_blanks(F.col(text_col)))
+    d = d.withColumn("_time_parts", F.split(F.col("_time_text"), _SEPARATORS))
+    d = d.withColumn(out_col, build(F.col("_time_text"), F.col("_time_parts")))
+    return d.drop("_time_text", "_time_parts")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.timeparse import nan_to_null, parse_meter_time
+from meterflow.functions.timeparse import nan_to_null, with_parsed_time
 from meterflow.sources.tables import read_table
 
 INTERVAL_COLUMNS = ["series_id", "ts", "avg_value", "min_value", "max_value",
@@ -24,9 +24,9 @@ INTERVAL_COLUMNS = ["series_id", "ts", "avg_value", "min_value", "max_value",
 
 def parse_exports(raw: DataFrame) -> DataFrame:
     """Every export row with its parsed time (null when the text does not parse)."""
-    return raw.select(
-        F.col("external_point_id").alias("series_id"),
-        parse_meter_time(F.col("time_text")).alias("ts"),
+    parsed = with_parsed_time(raw, "time_text", "ts", "meter")
+    return parsed.select(
+        F.col("external_point_id").alias("series_id"), "ts",
         nan_to_null(F.col("average")).alias("avg_value"),
         nan_to_null(F.col("minimum")).alias("min_value"),
         nan_to_null(F.col("maximum")).alias("max_value"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.timeparse import is_blank, nan_to_null, parse_workbook_time
+from meterflow.functions.timeparse import is_blank, nan_to_null, with_parsed_time
 from meterflow.sources.tables import read_table
 
 READING_COLUMNS = ["series_id", "ts", "value", "site_id", "received_at"]
@@ -24,9 +24,9 @@ def parse_workbook_rows(raw: DataFrame) -> DataFrame:
     ``ts`` is null when the text is blank or unparseable; ``value`` is null for
     blank or NaN readings.  No row is dropped.
     """
-    return raw.select(
-        F.col("sheet").alias("series_id"),
-        parse_workbook_time(F.col("date_text")).alias("ts"),
+    parsed = with_parsed_time(raw, "date_text", "ts", "workbook")
+    return parsed.select(
+        F.col("sheet").alias("series_id"), "ts",
         nan_to_null(F.col("kwh")).alias("value"),
         "site_id", "received_at", "workbook", "row_no", "date_text",
     )
@@ -98,10 +98,10 @@ def parse_workbook_time_rows(spark: SparkSession, source: str) -> DataFrame:
     raw = read_table(spark, source, "building_readings")
     rows = raw.select("workbook", "sheet", "row_no", "date_text").dropDuplicates(
         ["workbook", "sheet", "row_no"])
-    ts = parse_workbook_time(F.col("date_text"))
+    rows = with_parsed_time(rows, "date_text", "ts", "workbook")
     status = (F.when(is_blank(F.col("date_text")), F.lit("blank"))
-              .when(ts.isNull(), F.lit("bad")).otherwise(F.lit("ok")))
-    return rows.select("workbook", "sheet", "row_no", ts.alias("ts"), status.alias("status"))
+              .when(F.col("ts").isNull(), F.lit("bad")).otherwise(F.lit("ok")))
+    return rows.select("workbook", "sheet", "row_no", "ts", status.alias("status"))
 
 
 # Shared DuckDB fragment: every workbook row parsed.
