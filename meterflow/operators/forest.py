@@ -39,15 +39,16 @@ class ForestPreset:
     trees: int
     depth: int
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 32
 
 
-# The weekly peak model: 100 trees, seed 42, unlimited depth in the original
-# workflow; 30 is the deepest tree MLlib grows.
+# The weekly peak model: 100 trees, seed 42.  Trees grow without a depth limit
+# in the original workflow; MLlib grows trees level by level with one pass over
+# the data per group of nodes, so depth is capped at 15, as for the hourly model.
 WEEKLY_PEAK = ForestPreset(
     "weekly_peak",
     ("hour", "day_of_week", "month", "day_of_year", "prev_day_avg", "prev_day_max", "prev_day_min"),
-    "label", trees=100, depth=30)
+    "label", trees=100, depth=15)
 
 # The hourly building model: 100 trees of depth 15, seed 42.
 HOURLY = ForestPreset(
