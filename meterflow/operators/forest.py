@@ -76,7 +76,9 @@ def forest_fit(train: DataFrame, preset: ForestPreset, key: str = "series_id",
         numTrees=preset.trees, maxDepth=preset.depth, seed=preset.seed,
         featureSubsetStrategy="all", maxBins=preset.max_bins, maxMemoryInMB=256,
         subsamplingRate=1.0, bootstrap=True)
-    rows = _layout(train.dropna(subset=[*preset.features, preset.label]), key, order)
+    # MLlib reads its input several times (metadata, split candidates, bagging);
+    # a reliable checkpoint cuts the feature lineage so it is computed once.
+    rows = _layout(train.dropna(subset=[*preset.features, preset.label]), key, order).checkpoint()
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
