@@ -1,7 +1,7 @@
 """Parsing of the time text found in meter exports, workbooks and load files.
 
 The text is checked once against the expected layout with a regular
-expression, split once into its numeric fields, and the value is built with
+expression, split once and cast once into its numeric fields, and the value is built with
 ``try_make_timestamp_ntz``.  That keeps the result a naive timestamp that does
 not depend on the session time zone, accepts one- or two-digit fields, and
 turns impossible dates (``2/30/2023``, ``0/0/0000``) into null instead of
@@ -46,8 +46,8 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def _field(parts: Column, i: int) -> Column:
-    return parts[i].try_cast("int")
+def _field(nums: Column, i: int) -> Column:
+    return nums[i]
 
 
 def _twelve_hour(hour: Column, meridiem: Column) -> Column:
@@ -62,31 +62,31 @@ def _build(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -
     return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)).cast("timestamp_ntz")
 
 
-def _meter(text: Column, parts: Column) -> Column:
-    hour = _twelve_hour(_field(parts, 3), parts[6])
-    ts = _build(_field(parts, 2), _field(parts, 0), _field(parts, 1), hour,
-                _field(parts, 4), _field(parts, 5))
+def _meter(text: Column, parts: Column, nums: Column) -> Column:
+    hour = _twelve_hour(_field(nums, 3), parts[6])
+    ts = _build(_field(nums, 2), _field(nums, 0), _field(nums, 1), hour,
+                _field(nums, 4), _field(nums, 5))
     return F.when(text.rlike(METER_TIME_PATTERN), ts)
 
 
-def _workbook_us(text: Column, parts: Column) -> Column:
-    hour = _twelve_hour(_field(parts, 3), parts[5])
-    ts = _build(_field(parts, 2) + F.lit(2000), _field(parts, 0), _field(parts, 1), hour,
-                _field(parts, 4), F.lit(0))
+def _workbook_us(text: Column, parts: Column, nums: Column) -> Column:
+    hour = _twelve_hour(_field(nums, 3), parts[5])
+    ts = _build(_field(nums, 2) + F.lit(2000), _field(nums, 0), _field(nums, 1), hour,
+                _field(nums, 4), F.lit(0))
     return F.when(text.rlike(WORKBOOK_US_PATTERN), ts)
 
 
-def _iso(text: Column, parts: Column) -> Column:
-    ts = _build(_field(parts, 0), _field(parts, 1), _field(parts, 2), _field(parts, 3),
-                _field(parts, 4), _field(parts, 5))
+def _iso(text: Column, parts: Column, nums: Column) -> Column:
+    ts = _build(_field(nums, 0), _field(nums, 1), _field(nums, 2), _field(nums, 3),
+                _field(nums, 4), _field(nums, 5))
     return F.when(text.rlike(ISO_TIME_PATTERN), ts)
 
 
-_LAYOUTS = {
-    "meter": lambda t, p: _meter(t, p),
-    "workbook": lambda t, p: F.coalesce(_workbook_us(t, p), _iso(t, p)),
-    "iso": lambda t, p: _iso(t, p),
-}
+def _workbook(text: Column, parts: Column, nums: Column) -> Column:
+    return F.coalesce(_workbook_us(text, parts, nums), _iso(text, parts, nums))
+
+
+_LAYOUTS = {"meter": _meter, "workbook": _workbook, "iso": _iso}
 
 
 def with_parsed_time(df: DataFrame, text_col: str, out_col: str, layout: str) -> DataFrame:
@@ -103,5 +103,6 @@ def with_parsed_time(df: DataFrame, text_col: str, out_col: str, layout: str) ->
     build = _LAYOUTS[layout]
     d = df.withColumn("_time_text", strip_blanks(F.col(text_col)))
     d = d.withColumn("_time_parts", F.split(F.col("_time_text"), _SEPARATORS))
-    d = d.withColumn(out_col, build(F.col("_time_text"), F.col("_time_parts")))
-    return d.drop("_time_text", "_time_parts")
+    d = d.withColumn("_time_nums", F.col("_time_parts").try_cast("array<int>"))
+    d = d.withColumn(out_col, build(F.col("_time_text"), F.col("_time_parts"), F.col("_time_nums")))
+    return d.drop("_time_text", "_time_parts", "_time_nums")

@@ -123,3 +123,21 @@ def test_weekly_peak_is_max_of_full_forecast(spark, data_root, scale):
         assert row.step == best.step and row.prediction == best.prediction
         assert row.day_name in {"Monday", "Tuesday", "Wednesday", "Thursday", "Friday",
                                 "Saturday", "Sunday"}
+
+
+def test_weekly_run_appends_both_logs_once(spark, sf_small, scratch):
+    import datetime as dt
+
+    preset = forest.ForestPreset("weekly_small", forest.WEEKLY_PEAK.features, "label",
+                                 trees=8, depth=5)
+    stamp = dt.datetime(2025, 9, 14, 12, 0, 0)
+    for _ in range(2):
+        peaks = weekly.run_weekly_peak_forecast(spark, sf_small, scratch, run_prefix="r1",
+                                                logged_at=stamp, preset=preset)
+    n_series = peaks.count()
+    log = spark.read.parquet(f"{scratch}/forecast_log")
+    peak_log = spark.read.parquet(f"{scratch}/peak_log")
+    assert log.count() == 14 * n_series
+    assert peak_log.count() == n_series
+    first = log.where("step = 1").select("label").first()[0]
+    assert first.startswith("Monday AM (2025-09-15 05:00:00")
