@@ -176,19 +176,25 @@ def suffix_min(df: DataFrame, key: str, pos: str, value: str, name: str = "suffi
 
 
 def first_at_least(rows: DataFrame, queries: DataFrame, key: str, pos: str, value: str,
-                   carry: Sequence[str] = (), block_rows: int = BLOCK_ROWS) -> DataFrame:
+                   carry: Sequence[str] = (), block_rows: int = BLOCK_ROWS,
+                   levels: int = 2) -> DataFrame:
     """For each query ``(key, qpos, threshold)``, the first row at or after ``qpos``
     whose ``value`` is at least ``threshold``.
 
     Returns the queries with ``hit_pos`` and ``hit_<c>`` for ``value`` and each
     ``carry`` column of ``rows``; all null when no row qualifies.  The search
-    runs inside the query's block first, then jumps to the first later block
-    whose maximum reaches the threshold, so it never pairs a query with more
-    than two blocks of rows.
+    runs inside the query's block first.  Queries left open look for the first
+    later block whose maximum reaches the threshold; that search is the same
+    problem on the table of block maxima (one row per block), solved the same
+    way for ``levels`` levels, so a query is compared with at most one block
+    of rows or summaries per level, never with its whole series.
     """
     fields = [value, *carry]
+    ident = [key, "qpos", "threshold"]
     r = _with_block(rows.select(key, pos, *fields), pos, block_rows)
-    q = queries.withColumn(_BLK, F.floor(F.col("qpos") / F.lit(block_rows)).cast("long"))
+    q = queries.select(*ident).distinct() \
+        .withColumn(_BLK, F.floor(F.col("qpos") / F.lit(block_rows)).cast("long"))
+
     def search(qs: DataFrame, block_col: str, from_pos: bool) -> DataFrame:
         a, b = qs.alias("q"), r.alias("r")
         cond = ((F.col(f"q.{key}") == F.col(f"r.{key}"))
@@ -198,22 +204,30 @@ def first_at_least(rows: DataFrame, queries: DataFrame, key: str, pos: str, valu
             cond = cond & (F.col(f"r.{pos}") >= F.col("q.qpos"))
         hit = F.struct(F.col(f"r.{pos}").alias("p"), *[F.col(f"r.{c}").alias(c) for c in fields])
         return (a.join(b, cond, "inner")
-                .groupBy(F.col(f"q.{key}").alias(key), F.col("q.qpos").alias("qpos"))
+                .groupBy(*[F.col(f"q.{c}").alias(c) for c in ident])
                 .agg(F.min(hit).alias("_hit")))
 
     own = search(q, _BLK, True)
-    open_q = q.join(own.select(key, "qpos"), [key, "qpos"], "left_anti")
+    open_q = q.join(own.select(*ident), ident, "left_anti")
     bmax = r.groupBy(key, _BLK).agg(F.max(value).alias("_bmax"))
-    later = (open_q.alias("q").join(
-        bmax.alias("b"),
-        (F.col(f"q.{key}") == F.col(f"b.{key}")) & (F.col(f"b.{_BLK}") > F.col(f"q.{_BLK}"))
-        & (F.col("b._bmax") >= F.col("q.threshold")), "inner")
-        .groupBy(F.col(f"q.{key}").alias(key), F.col("q.qpos").alias("qpos"),
-                 F.col("q.threshold").alias("threshold"))
-        .agg(F.min(F.col(f"b.{_BLK}")).alias("_target")))
+    if levels > 1:
+        upper = open_q.select(key, (F.col(_BLK) + 1).alias("qpos"), "threshold").distinct()
+        found = first_at_least(bmax.withColumnRenamed(_BLK, "_bpos"), upper, key, "_bpos",
+                               "_bmax", (), block_rows, levels - 1)
+        targets = found.select(key, (F.col("qpos") - 1).alias(_BLK), "threshold",
+                               F.col("hit_pos").alias("_target"))
+        later = open_q.join(targets, [key, _BLK, "threshold"], "inner") \
+            .where(F.col("_target").isNotNull()).select(*ident, "_target")
+    else:
+        later = (open_q.alias("q").join(
+            bmax.alias("b"),
+            (F.col(f"q.{key}") == F.col(f"b.{key}")) & (F.col(f"b.{_BLK}") > F.col(f"q.{_BLK}"))
+            & (F.col("b._bmax") >= F.col("q.threshold")), "inner")
+            .groupBy(*[F.col(f"q.{c}").alias(c) for c in ident])
+            .agg(F.min(F.col(f"b.{_BLK}")).alias("_target")))
     far = search(later, "_target", False)
     hits = own.unionByName(far)
-    out = queries.join(hits, [key, "qpos"], "left")
+    out = queries.join(hits, ident, "left")
     out = out.withColumn("hit_pos", F.col("_hit.p"))
     for c in fields:
         out = out.withColumn(f"hit_{c}", F.col(f"_hit.{c}"))
