@@ -26,7 +26,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.session import shared_path
+from meterflow.session import checkpointed, shared_path
 
 
 @dataclasses.dataclass(frozen=True)
@@ -78,7 +78,7 @@ def forest_fit(train: DataFrame, preset: ForestPreset, key: str = "series_id",
         subsamplingRate=1.0, bootstrap=True)
     # MLlib reads its input several times (metadata, split candidates, bagging);
     # a reliable checkpoint cuts the feature lineage so it is computed once.
-    rows = _layout(train.dropna(subset=[*preset.features, preset.label]), key, order).checkpoint()
+    rows = checkpointed(_layout(train.dropna(subset=[*preset.features, preset.label]), key, order))
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 

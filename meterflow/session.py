@@ -86,3 +86,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="meterflow")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def checkpointed(df):
+    """Reliable checkpoint of ``df`` in the session's shared checkpoint folder.
+
+    Cuts the lineage so later stages, and recomputation after a lost executor,
+    start from the written data.  The folder is taken from the session, or
+    created locally when the session names none.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

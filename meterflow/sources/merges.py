@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import checkpointed
 from meterflow.sources.tables import read_table
 from meterflow.sources.workbooks import WORKBOOK_ROWS_CTE, parse_workbook_rows
 
@@ -72,7 +73,7 @@ def write_merge(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     from meterflow.sources.logs import _exists
 
     current = spark.read.parquet(table_path) if _exists(spark, table_path) else None
-    merged = merge_batch(current, batch).checkpoint()
+    merged = checkpointed(merge_batch(current, batch))
     merged.write.mode("overwrite").parquet(table_path)
 
 
