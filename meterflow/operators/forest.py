@@ -59,7 +59,12 @@ HOURLY = ForestPreset(
 # The next-hour zone model: 50 trees of depth 10 on the previous hour's load.
 NEXT_HOUR = ForestPreset("next_hour", ("prev_hour",), "label", trees=50, depth=10)
 
-PRESETS = {p.name: p for p in (WEEKLY_PEAK, HOURLY, NEXT_HOUR)}
+# The weekly model as refitted at every origin of a rolling backtest: the same
+# features with a smaller forest, because the backtest fits one forest per week
+# of history.
+WEEKLY_BACKTEST = ForestPreset("weekly_backtest", WEEKLY_PEAK.features, "label", trees=20, depth=10)
+
+PRESETS = {p.name: p for p in (WEEKLY_PEAK, HOURLY, NEXT_HOUR, WEEKLY_BACKTEST)}
 
 
 def _layout(train: DataFrame, key: str, order: str) -> DataFrame:
@@ -68,8 +73,12 @@ def _layout(train: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def forest_fit(train: DataFrame, preset: ForestPreset, key: str = "series_id",
-               order: str = "ts") -> PipelineModel:
-    """Fit the preset's forest on ``train`` (rows with features and label present)."""
+               order: str = "ts", checkpoint: bool = True) -> PipelineModel:
+    """Fit the preset's forest on ``train`` (rows with features and label present).
+
+    ``checkpoint=False`` skips the lineage cut, for input that is already a
+    filter over a checkpointed table.
+    """
     assembler = VectorAssembler(inputCols=list(preset.features), outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=preset.label, predictionCol="prediction",
@@ -78,7 +87,9 @@ def forest_fit(train: DataFrame, preset: ForestPreset, key: str = "series_id",
         subsamplingRate=1.0, bootstrap=True)
     # MLlib reads its input several times (metadata, split candidates, bagging);
     # a reliable checkpoint cuts the feature lineage so it is computed once.
-    rows = checkpointed(_layout(train.dropna(subset=[*preset.features, preset.label]), key, order))
+    rows = _layout(train.dropna(subset=[*preset.features, preset.label]), key, order)
+    if checkpoint:
+        rows = checkpointed(rows)
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
