@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators import sequence as seq
+from meterflow.session import checkpointed
 
 
 def first_difference(series: DataFrame, value: str = "v", block_rows: int = seq.BLOCK_ROWS,
@@ -45,13 +46,19 @@ def first_recovery(series: DataFrame, min_drop: float = 15.0, min_recovery: floa
     series; the recovery is the first row at or after the candidate with
     ``v >= lowest + min_recovery``.  Recovery columns are null when none
     exists; ``duration_points`` may be 0.
+
+    The series feeds three blocked passes (differences, suffix minimum and
+    the recovery search), each of which reads its input several times, so it
+    is checkpointed once; so are the drop queries before the search.
     """
+    series = checkpointed(series.select("series_id", "pos", "ts", "v"))
     lows = seq.suffix_min(series, "series_id", "pos", "v", "lowest", block_rows)
     cands = drop_candidates(series, min_drop, block_rows).alias("c").join(
         lows.select("series_id", "pos", "lowest").alias("l"), ["series_id", "pos"])
     queries = cands.select("series_id", F.col("pos").alias("qpos"), "lowest", "prev_ts", "ts",
                            "prev_v", "v", "drop_mw",
                            (F.col("lowest") + F.lit(min_recovery)).alias("threshold"))
+    queries = checkpointed(queries)
     found = seq.first_at_least(series, queries, "series_id", "pos", "v", carry=["ts"],
                                block_rows=block_rows)
     return found.select(

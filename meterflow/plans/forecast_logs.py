@@ -14,7 +14,7 @@ from meterflow.functions import calendar as cal
 from meterflow.operators import sequence as seq
 from meterflow.operators.metrics import error_metrics
 from meterflow.plans.meters import INTERVALS_CTE
-from meterflow.session import fresh_shared_path
+from meterflow.session import checkpointed, fresh_shared_path
 from meterflow.sources import logs
 from meterflow.sources.exports import intervals
 from meterflow.sources.tables import read_table
@@ -209,7 +209,8 @@ def history_with_forecast(spark: SparkSession, source: str, n: int = 14) -> Data
     runs = forecast_runs(spark, source)
     actual = intervals(spark, source).where(F.col("max_value").isNotNull()) \
         .select("series_id", "ts", "max_value")
-    actual = seq.index_rows(actual, "series_id", "ts")
+    # The numbered history is searched and then joined again; number it once.
+    actual = checkpointed(seq.index_rows(actual, "series_id", "ts"))
     starts = runs.groupBy("run_id", "series_id").agg(
         F.min(F.struct("step", "ts"))["ts"].alias("at"))
     found = seq.latest_before(actual, starts, "series_id", at="at")

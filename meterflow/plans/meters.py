@@ -16,6 +16,7 @@ from meterflow.operators import events, limits
 from meterflow.operators import sequence as seq
 from meterflow.sources.exports import CLEAN_INTERVALS_SQL, intervals, parse_exports
 from meterflow.sources.tables import read_table
+from meterflow.session import checkpointed
 from meterflow.sources.workbooks import WORKBOOK_ROWS_CTE
 
 # DuckDB fragment: the clean interval table as a CTE named ``intervals``.
@@ -292,8 +293,10 @@ def limit_alert_episodes(spark: SparkSession, source: str) -> DataFrame:
     rows = intervals(spark, source).where(F.col("max_value").isNotNull()) \
         .select("series_id", "ts", "max_value")
     with_limits = limits.attach_limits(rows, read_table(spark, source, "meter_limits"))
-    flagged = seq.index_rows(with_limits, "series_id", "ts").withColumn(
-        "above", F.coalesce(F.col("max_value") > F.col("alert_above"), F.lit(False)))
+    # Numbering reads its input several times and the run grouping numbers
+    # the flagged rows again, so the numbered rows are checkpointed once.
+    flagged = checkpointed(seq.index_rows(with_limits, "series_id", "ts").withColumn(
+        "above", F.coalesce(F.col("max_value") > F.col("alert_above"), F.lit(False))))
     runs = events.runs_above(flagged, "above")
     peak = F.min(F.struct((-F.col("max_value")).alias("neg"), F.col("ts").alias("ts")))
     return (runs.groupBy("series_id", "run_id").agg(
