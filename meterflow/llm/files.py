@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import fresh_shared_path
+
 #: The text writer ends every file with this byte; readers of both formats here skip it.
 PADDING = "\x00"
 
@@ -28,3 +30,14 @@ def write_files(rows: DataFrame, column: str, path: str) -> str:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path`` as rows of ``path`` and binary ``content``."""
     return spark.read.format("binaryFile").load(path).select("path", "content")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to a new folder in the shared checkpoint folder, and read from there.
+
+    Later steps read only the columns they need, and a lost executor costs no
+    more than reading again.
+    """
+    path = fresh_shared_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
