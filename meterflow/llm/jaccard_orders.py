@@ -149,7 +149,8 @@ def _candidate_groups(rows: DataFrame, copies: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the nodes that share a first token by rarity with another node."""
     tokens = rows.where("n > 0").select("row", "n", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
     seen = tokens.groupBy("token").agg(F.count("*").alias("seen")).where("seen > 1")
-    common = stored(tokens.join(seen, "token").join(copies, "row", "left_anti"), "common-tokens")
+    # seen grows with the corpus, so it is never to be sent to every executor, however small it may look
+    common = stored(tokens.join(seen.hint("merge"), "token").join(copies, "row", "left_anti"), "common-tokens")
     # a document's lone tokens come first in its order; what they leave of its first tokens is shared
     shared = common.groupBy("row").agg(F.count("*").alias("shared"))
     place = F.row_number().over(Window.partitionBy("row").orderBy("seen", "token"))
