@@ -18,8 +18,8 @@ from meterflow.llm.columns import let
 
 SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
-#: Counts added to every bucket of both multinomials.
-SMOOTHING = 0.5
+#: Share of the raw multinomial that is mixed into the trusted one, so no word rules a text out alone.
+MIXED = 0.02
 #: Documents with a lower score are not kept.
 LEAST_SCORE = -0.1
 
@@ -67,11 +67,9 @@ def learn_weights(docs: DataFrame, labels: DataFrame, most_trusted: int) -> list
     trusted, raw = sum(r["good"] for r in counts), sum(r["raw"] for r in counts)
     if not trusted:
         return None
-    ratio = lambda good, all_: (math.log((good + SMOOTHING) / (trusted + SMOOTHING * BUCKETS))
-                                - math.log((all_ + SMOOTHING) / (raw + SMOOTHING * BUCKETS)))
-    weights = [ratio(0, 0)] * BUCKETS
+    weights = [0.0] * BUCKETS  # for buckets that no text has
     for r in counts:
-        weights[r["bucket"]] = ratio(r["good"], r["raw"])
+        weights[r["bucket"]] = math.log((1 - MIXED) * r["good"] / trusted * raw / r["raw"] + MIXED)
     return weights
 
 
