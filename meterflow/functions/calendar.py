@@ -6,10 +6,20 @@ zone, so a job gives the same answer wherever it runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def naive(value: dt.datetime) -> Column:
+    """``value`` as a naive timestamp; its text is cast, so no time zone has a part in it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_of(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 
@@ -39,7 +49,7 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
 
 def day_name(ts: Column) -> Column:
     """English weekday name with a capital first letter (Monday..Sunday)."""
-    return F.date_format(ts, "EEEE")
+    return F.get(F.array(*[F.lit(name) for name in DAY_NAMES]), F.weekday(ts))
 
 
 def period(ts: Column) -> Column:
@@ -49,7 +59,7 @@ def period(ts: Column) -> Column:
 
 def time_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def step_label(ts: Column) -> Column:
@@ -65,7 +75,8 @@ def two_decimals(value: Column) -> Column:
 
 def log_time_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS.ffffff`` (microseconds always shown)."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    fraction = F.substring(ts.cast("string"), 21, 6)  # without trailing zeros
+    return F.concat(time_text(ts), F.lit("."), F.rpad(fraction, 6, "0"))
 
 
 def hour_start(ts: Column) -> Column:
@@ -74,6 +85,11 @@ def hour_start(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def week_start(ts: Column) -> Column:
+    """Midnight of the Monday on or before ``ts``."""
+    return F.date_sub(F.to_date(ts), F.weekday(ts)).cast("timestamp_ntz")
+
+
 def day_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.lit(0),
                                 F.lit(0), F.lit(0))

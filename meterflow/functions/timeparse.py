@@ -7,10 +7,9 @@ not depend on the session time zone, accepts one- or two-digit fields, and
 turns impossible dates (``2/30/2023``, ``0/0/0000``) into null instead of
 failing the job.
 
-Parsing is a DataFrame step (:func:`with_parsed_time`) rather than a single
-column expression: the stripped text and its fields are computed once as
-helper columns, so the optimizer never copies the string work into every
-field it extracts.
+The stripped text, its parts and their numbers are each bound to a name inside
+the expression, so a filter on the parsed time does not repeat the string work
+for every field.
 """
 
 from __future__ import annotations
@@ -18,21 +17,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading and trailing spaces and tabs are removed before parsing.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+from meterflow.functions.binding import let
+
+# White space of any kind, line endings included, is removed at both ends before parsing.
+_EDGE_BLANKS = r"(?U)^\s+|\s+\z"
 
 # Meter export time: M/D/YYYY h:mm:ss AM|PM, month, day and hour with one or two digits.
-METER_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"
+METER_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]\z"
 # Workbook time, first form: MM/DD/YY hh:mm AM|PM, year 2000 plus YY.
-WORKBOOK_US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2} [AaPp][Mm]$"
+WORKBOOK_US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2} [AaPp][Mm]\z"
 # Workbook and load-file time, ISO form: YYYY-MM-DD HH:MM:SS.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 _SEPARATORS = r"[/: -]"
 
 
 def strip_blanks(text: Column) -> Column:
-    """Remove leading and trailing spaces and tabs."""
+    """Remove white space at both ends."""
     return F.regexp_replace(text, _EDGE_BLANKS, "")
 
 
@@ -47,7 +48,7 @@ def nan_to_null(value: Column) -> Column:
 
 
 def _field(nums: Column, i: int) -> Column:
-    return nums[i]
+    return F.get(nums, F.lit(i))
 
 
 def _twelve_hour(hour: Column, meridiem: Column) -> Column:
@@ -63,14 +64,14 @@ def _build(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -
 
 
 def _meter(text: Column, parts: Column, nums: Column) -> Column:
-    hour = _twelve_hour(_field(nums, 3), parts[6])
+    hour = _twelve_hour(_field(nums, 3), _field(parts, 6))
     ts = _build(_field(nums, 2), _field(nums, 0), _field(nums, 1), hour,
                 _field(nums, 4), _field(nums, 5))
     return F.when(text.rlike(METER_TIME_PATTERN), ts)
 
 
 def _workbook_us(text: Column, parts: Column, nums: Column) -> Column:
-    hour = _twelve_hour(_field(nums, 3), parts[5])
+    hour = _twelve_hour(_field(nums, 3), _field(parts, 5))
     ts = _build(_field(nums, 2) + F.lit(2000), _field(nums, 0), _field(nums, 1), hour,
                 _field(nums, 4), F.lit(0))
     return F.when(text.rlike(WORKBOOK_US_PATTERN), ts)
@@ -97,12 +98,11 @@ def with_parsed_time(df: DataFrame, text_col: str, out_col: str, layout: str) ->
       ``YYYY-MM-DD HH:MM:SS``;
     * ``iso``: ``YYYY-MM-DD HH:MM:SS``.
 
-    Surrounding spaces and tabs are ignored and AM/PM may be in any case.
+    Surrounding white space is ignored and AM/PM may be in any case.
     The result is null when the text is blank or does not parse.
     """
     build = _LAYOUTS[layout]
-    d = df.withColumn("_time_text", strip_blanks(F.col(text_col)))
-    d = d.withColumn("_time_parts", F.split(F.col("_time_text"), _SEPARATORS))
-    d = d.withColumn("_time_nums", F.col("_time_parts").try_cast("array<int>"))
-    d = d.withColumn(out_col, build(F.col("_time_text"), F.col("_time_parts"), F.col("_time_nums")))
-    return d.drop("_time_text", "_time_parts", "_time_nums")
+    parsed = let(strip_blanks(F.col(text_col)), lambda text: let(
+        F.split(text, _SEPARATORS), lambda parts: let(
+            parts.try_cast("array<int>"), lambda nums: build(text, parts, nums))))
+    return df.withColumn(out_col, parsed)

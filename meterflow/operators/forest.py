@@ -42,13 +42,11 @@ class ForestPreset:
     max_bins: int = 32
 
 
-# The weekly peak model: 100 trees, seed 42.  Trees grow without a depth limit
-# in the original workflow; MLlib grows trees level by level with one pass over
-# the data per group of nodes, so depth is capped at 15, as for the hourly model.
+# The weekly peak model: 100 trees, seed 42, as deep as MLlib can grow them.
 WEEKLY_PEAK = ForestPreset(
     "weekly_peak",
     ("hour", "day_of_week", "month", "day_of_year", "prev_day_avg", "prev_day_max", "prev_day_min"),
-    "label", trees=100, depth=15)
+    "label", trees=100, depth=30)
 
 # The hourly building model: 100 trees of depth 15, seed 42.
 HOURLY = ForestPreset(
@@ -59,16 +57,13 @@ HOURLY = ForestPreset(
 # The next-hour zone model: 50 trees of depth 10 on the previous hour's load.
 NEXT_HOUR = ForestPreset("next_hour", ("prev_hour",), "label", trees=50, depth=10)
 
-# The weekly model as refitted at every origin of a rolling backtest: the same
-# features with a smaller forest, because the backtest fits one forest per week
-# of history.
-WEEKLY_BACKTEST = ForestPreset("weekly_backtest", WEEKLY_PEAK.features, "label", trees=20, depth=10)
-
-PRESETS = {p.name: p for p in (WEEKLY_PEAK, HOURLY, NEXT_HOUR, WEEKLY_BACKTEST)}
+PRESETS = {p.name: p for p in (WEEKLY_PEAK, HOURLY, NEXT_HOUR)}
+#: Training rows of a partition.  Each one sends statistics of all open tree nodes, whatever its size.
+ROWS_PER_PARTITION = 100_000
 
 
 def _layout(train: DataFrame, key: str, order: str) -> DataFrame:
-    n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = 1 + train.count() // ROWS_PER_PARTITION
     return train.repartition(n, key, order).sortWithinPartitions(key, order)
 
 
@@ -84,7 +79,7 @@ def forest_fit(train: DataFrame, preset: ForestPreset, key: str = "series_id",
         featuresCol="features", labelCol=preset.label, predictionCol="prediction",
         numTrees=preset.trees, maxDepth=preset.depth, seed=preset.seed,
         featureSubsetStrategy="all", maxBins=preset.max_bins, maxMemoryInMB=256,
-        subsamplingRate=1.0, bootstrap=True)
+        subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True)
     # MLlib reads its input several times (metadata, split candidates, bagging);
     # a reliable checkpoint cuts the feature lineage so it is computed once.
     rows = _layout(train.dropna(subset=[*preset.features, preset.label]), key, order)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import calendar as cal
+from meterflow.functions.timeparse import strip_blanks
 from meterflow.operators import cleaning, events, features, limits
 from meterflow.operators import sequence as seq
 from meterflow.operators.resample import resample_mean, summarise_buckets
+from meterflow.session import fresh_shared_path
 from meterflow.sources.tables import read_table
 from meterflow.sources.workbooks import (READINGS_CTE, WORKBOOK_ROWS_CTE, parse_workbook_rows,
                                          readings, readings_with_nulls)
@@ -133,8 +135,8 @@ def cleaned_history(spark: SparkSession, source: str, lo: float = 0.0,
     return cleaning.filter_valid_range(rows, lo, hi)
 
 
-def clean_buildings(spark: SparkSession, source: str, lo: float = 0.0,
-                    hi: float = 1000.0) -> DataFrame:
+def numbered_history(spark: SparkSession, source: str, lo: float = 0.0,
+                     hi: float = 1000.0) -> DataFrame:
     """Range-cleaned history per building, numbered from 0 in time order."""
     kept = cleaned_history(spark, source, lo, hi).select("series_id", "ts", "value")
     return seq.index_rows(kept, "series_id", "ts").select("series_id", "ts", "value", "pos")
@@ -145,10 +147,19 @@ def write_clean_buildings(spark: SparkSession, source: str, target: str, lo: flo
     """Write the per-building audit and the cleaned history under ``target`` (overwrite)."""
     paths = {"audit": f"{target}/outlier_audit", "history": f"{target}/clean_history"}
     outlier_audit(spark, source, lo, hi).write.mode("overwrite").parquet(paths["audit"])
-    clean_buildings(spark, source, lo, hi).write.mode("overwrite").parquet(paths["history"])
+    numbered_history(spark, source, lo, hi).write.mode("overwrite").parquet(paths["history"])
     return paths
 
 
+def clean_buildings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the audit and the cleaned, numbered history of every building; return the stored history.
+
+    Without ``target`` the tables go to a new folder under the shared checkpoint folder.
+    """
+    paths = write_clean_buildings(spark, source, target or fresh_shared_path(spark, "clean-buildings"))
+    return spark.read.parquet(paths["history"])
+
+
 CLEAN_BUILDINGS_SQL = "WITH " + _WITH_NULLS_CTE + """
 SELECT series_id, ts, value, row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1 AS pos
 FROM cleaned"""
@@ -156,7 +167,7 @@ FROM cleaned"""
 
 def row_position(spark: SparkSession, source: str) -> DataFrame:
     """Position of each range-cleaned reading within its building, from 0 in time order."""
-    return clean_buildings(spark, source).select("series_id", "ts", "pos")
+    return numbered_history(spark, source).select("series_id", "ts", "pos")
 
 
 ROW_POSITION_SQL = "WITH " + _WITH_NULLS_CTE + """
@@ -196,7 +207,7 @@ def site_daily_energy(spark: SparkSession, source: str) -> DataFrame:
         F.sum("value").alias("kwh"), F.count(F.lit(1)).alias("n_readings"),
         F.countDistinct("series_id").alias("n_buildings"))
     sites = read_table(spark, source, "sites").select(
-        "site_id", "site_code", F.lower(F.trim(F.col("region"))).alias("region"))
+        "site_id", "site_code", F.lower(strip_blanks(F.col("region"))).alias("region"))
     return daily.join(sites, "site_id", "left").select(
         "site_id", "day", "site_code", "region", "kwh", "n_readings", "n_buildings")
 
@@ -227,7 +238,7 @@ SELECT series_id, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(hour(ts)
 FROM hourly GROUP BY 1, 2, 3"""
 
 
-def range_check_by_limits(spark: SparkSession, source: str) -> DataFrame:
+def checked_readings(spark: SparkSession, source: str) -> DataFrame:
     """Every reading checked against its series' limit version in effect at the reading time."""
     rows = readings(spark, source).select("series_id", "ts", "value")
     checked = limits.range_verdict(
@@ -235,10 +246,19 @@ def range_check_by_limits(spark: SparkSession, source: str) -> DataFrame:
     return checked.select("series_id", "ts", "value", "limit_id", "lo", "hi", "verdict")
 
 
+def range_check_by_limits(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the readings outside their limits for review, and return all checked readings.
+
+    Without ``target`` the review table goes to a new folder under the shared checkpoint folder.
+    """
+    write_range_review(spark, source, target or fresh_shared_path(spark, "range-check"))
+    return checked_readings(spark, source)
+
+
 def write_range_review(spark: SparkSession, source: str, target: str) -> str:
     """Write readings outside their limits to a review table under ``target`` (overwrite)."""
     path = f"{target}/range_review"
-    range_check_by_limits(spark, source).where(F.col("verdict") != F.lit("ok")) \
+    checked_readings(spark, source).where(F.col("verdict") != F.lit("ok")) \
         .write.mode("overwrite").parquet(path)
     return path
 

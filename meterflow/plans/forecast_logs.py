@@ -37,7 +37,7 @@ def peak_per_run(runs: DataFrame) -> DataFrame:
         "b.ts", "b.step")
 
 
-def rebuild_peak_log(spark: SparkSession, source: str) -> DataFrame:
+def logged_peaks(spark: SparkSession, source: str) -> DataFrame:
     """The peak log derived from the forecast log: one entry per logged run."""
     return peak_per_run(forecast_runs(spark, source)).select(*logs.PEAK_LOG_COLUMNS)
 
@@ -54,7 +54,17 @@ SELECT run_id, series_id, logged_at, prediction, day_name, period, ts FROM peaks
 
 def write_peak_log(spark: SparkSession, source: str, path: str) -> None:
     """Append the rebuilt peak entries to the peak log table at ``path`` (idempotent)."""
-    logs.append_peaks(spark, rebuild_peak_log(spark, source), path)
+    logs.append_peaks(spark, logged_peaks(spark, source), path)
+
+
+def rebuild_peak_log(spark: SparkSession, source: str, path: str | None = None) -> DataFrame:
+    """Append the peak of every logged run that the peak log lacks, and return the stored log.
+
+    Without ``path`` a new table under the shared checkpoint folder is used.
+    """
+    target = path or fresh_shared_path(spark, "peak_log")
+    write_peak_log(spark, source, target)
+    return spark.read.parquet(target)
 
 
 def latest_forecast_runs(spark: SparkSession, source: str) -> DataFrame:

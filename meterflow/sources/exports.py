@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.timeparse import nan_to_null, with_parsed_time
+from meterflow.session import fresh_shared_path
 from meterflow.sources.tables import read_table
 
 INTERVAL_COLUMNS = ["series_id", "ts", "avg_value", "min_value", "max_value",
@@ -52,14 +53,18 @@ def quarantined_exports(raw: DataFrame) -> DataFrame:
                     F.lit("unparseable time text").alias("reason")))
 
 
-def ingest_interval_exports(spark: SparkSession, source: str) -> DataFrame:
-    """Clean interval table built from the raw export rows under ``source``."""
-    return clean_intervals(read_table(spark, source, "interval_exports"))
+def ingest_interval_exports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the clean interval table and the quarantine, and return the stored clean table.
+
+    Without ``target`` the tables go to a new folder under the shared checkpoint folder.
+    """
+    paths = write_interval_ingest(spark, source, target or fresh_shared_path(spark, "interval-ingest"))
+    return spark.read.parquet(paths["intervals"])
 
 
 def intervals(spark: SparkSession, source: str) -> DataFrame:
     """The clean interval table; the common input of the per-meter jobs."""
-    return ingest_interval_exports(spark, source)
+    return clean_intervals(read_table(spark, source, "interval_exports"))
 
 
 def write_interval_ingest(spark: SparkSession, source: str, target: str) -> dict[str, str]:

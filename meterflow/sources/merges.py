@@ -70,9 +70,9 @@ def write_merge(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     The merged result is checkpointed before it replaces the stored table, so
     the table is never read and overwritten by the same job.
     """
-    from meterflow.sources.logs import _exists
+    from meterflow.sources.logs import table_exists
 
-    current = spark.read.parquet(table_path) if _exists(spark, table_path) else None
+    current = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
     merged = checkpointed(merge_batch(current, batch))
     merged.write.mode("overwrite").parquet(table_path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.timeparse import is_blank, nan_to_null, with_parsed_time
+from meterflow.session import fresh_shared_path
 from meterflow.sources.tables import read_table
 
 READING_COLUMNS = ["series_id", "ts", "value", "site_id", "received_at"]
@@ -60,14 +61,19 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
             .select("workbook", "series_id", "row_no", "date_text", "site_id", "received_at", "reason"))
 
 
-def ingest_building_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """Reading table built from the raw workbook rows under ``source``."""
-    return clean_readings(read_table(spark, source, "building_readings"))
+def ingest_building_workbooks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the reading table by site and the quarantine, and return the stored reading table.
+
+    Without ``target`` the tables go to a new folder under the shared checkpoint folder.
+    """
+    paths = write_workbook_ingest(spark, source, target or fresh_shared_path(spark, "workbook-ingest"))
+    schema = readings(spark, source).schema
+    return spark.read.schema(schema).parquet(paths["readings"]).select(schema.names)
 
 
 def readings(spark: SparkSession, source: str) -> DataFrame:
     """The reading table; the common input of the per-building jobs."""
-    return ingest_building_workbooks(spark, source)
+    return clean_readings(read_table(spark, source, "building_readings"))
 
 
 def write_workbook_ingest(spark: SparkSession, source: str, target: str) -> dict[str, str]:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from meterflow.operators import events
 from meterflow.operators import sequence as seq
 from meterflow.session import fresh_shared_path
-from meterflow.sources.logs import append_new
+from meterflow.sources.logs import append_new, table_exists
+from meterflow.sources.tables import table_path
 from meterflow.streaming.intervals_stream import _write_batch as write_candidates
 from meterflow.streaming.intervals_stream import current_intervals, export_stream
 
@@ -48,16 +49,15 @@ def stream_dropoff_alerts(spark: SparkSession, source: str, target: str | None =
     out = target or fresh_shared_path(spark, "dropoff_alerts")
     params = dict(min_drop=min_drop, min_recovery=min_recovery, min_points=min_points,
                   points_per_day=points_per_day)
-    query = (export_stream(spark, source, "interval_exports.parquet").writeStream
+    query = (export_stream(spark, table_path(source, "interval_exports")).writeStream
              .foreachBatch(lambda b, i: _alert_batch(b, i, out, params))
              .option("checkpointLocation", os.path.join(out, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     alerts = os.path.join(out, "alerts")
-    try:
-        return spark.read.parquet(alerts)
-    except Exception:
-        schema = ("series_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-                  "duration_points bigint, duration_days double, value_before double, "
-                  "lowest double, value_after double, detected_batch bigint")
+    schema = ("series_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+              "duration_points bigint, duration_days double, value_before double, "
+              "lowest double, value_after double, detected_batch bigint")
+    if not table_exists(spark, alerts):  # no batch had an alert to write
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(alerts)

@@ -26,16 +26,16 @@ from pyspark.sql import functions as F
 
 from meterflow.session import fresh_shared_path
 from meterflow.sources.exports import clean_intervals, quarantined_exports
-from meterflow.sources.tables import INTERVAL_EXPORTS
+from meterflow.sources.tables import INTERVAL_EXPORTS, table_path
 
 
-def export_stream(spark: SparkSession, folder: str, file_glob: str = "*",
-                  files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw export rows from files landing in ``folder``."""
+def export_stream(spark: SparkSession, path: str, file_glob: str = "*",
+                  files_per_batch: int = 1000) -> DataFrame:
+    """Stream of raw export rows from a file, or from files landing in a folder."""
     return (spark.readStream.schema(INTERVAL_EXPORTS)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", file_glob)
-            .parquet(folder))
+            .parquet(path))
 
 
 def _write_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -75,6 +75,6 @@ def stream_interval_ingest(spark: SparkSession, source: str, target: str | None
     folder.
     """
     out = target or fresh_shared_path(spark, "interval_stream")
-    query = start_interval_ingest(export_stream(spark, source, "interval_exports.parquet"), out)
+    query = start_interval_ingest(export_stream(spark, table_path(source, "interval_exports")), out)
     query.awaitTermination()
     return current_intervals(spark, out)

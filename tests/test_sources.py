@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from meterflow.plans import buildings, forecast_logs
 from meterflow.sources import exports, loads, workbooks
 from tests.oracle import assert_same_rows, duck_result
 
@@ -32,6 +33,15 @@ def test_missing_hourly_input_raises(spark, scratch):
         loads.ingest_hourly_loads(spark, os.path.join(scratch, "absent")).count()
 
 
+@pytest.mark.parametrize("job", [exports.ingest_interval_exports, workbooks.ingest_building_workbooks,
+                                 loads.ingest_hourly_loads, buildings.clean_buildings,
+                                 forecast_logs.rebuild_peak_log])
+def test_ingest_twice_stores_rows_once(spark, sf_small, scratch, job):
+    first = job(spark, sf_small, scratch + "/out").count()
+    assert 0 < first == job(spark, sf_small, scratch + "/out").count()
+    assert os.listdir(scratch + "/out")
+
+
 def test_write_jobs_are_rerunnable(spark, sf_small, scratch):
     first = exports.write_interval_ingest(spark, sf_small, scratch)
     n1 = spark.read.parquet(first["intervals"]).count()
