@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.columns import let, match_spans, overlaps, span_list, with_kind
+from meterflow.functions.binding import let
+from meterflow.llm.columns import match_spans, overlaps, span_list, with_kind
 from meterflow.llm.files import stored
 
 KINDS = ["email", "ip", "card", "phone", "term"]
