@@ -187,7 +187,8 @@ def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
     key = [texts["text_key"] == members["text_key"], texts["doc_id"].eqNullSafe(members["doc_id"])]
-    meeting = (texts.join(members, key).select("component", "node", "text", "blocks", F.explode(pairs).alias("pair"))
+    # members grow with the corpus too
+    meeting = (texts.join(members.hint("merge"), key).select("component", "node", "text", "blocks", F.explode(pairs).alias("pair"))
                .repartition("component", "pair").sortWithinPartitions("component", "pair", "node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
