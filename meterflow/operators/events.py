@@ -60,7 +60,7 @@ def first_recovery(series: DataFrame, min_drop: float = 15.0, min_recovery: floa
                            (F.col("lowest") + F.lit(min_recovery)).alias("threshold"))
     queries = checkpointed(queries)
     found = seq.first_at_least(series, queries, "series_id", "pos", "v", carry=["ts"],
-                               block_rows=block_rows)
+                               block_rows=min(block_rows, seq.SEARCH_ROWS))
     return found.select(
         "series_id", F.col("qpos").alias("pos"), "prev_ts", "ts", "prev_v", "v", "drop_mw",
         "lowest", F.col("hit_pos").alias("recovery_pos"), F.col("hit_ts").alias("recovery_ts"),

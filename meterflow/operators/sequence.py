@@ -5,10 +5,9 @@ task.  When one meter holds a large share of all rows, that task sorts and
 buffers all of it.  The helpers here avoid that:
 
 * :func:`index_rows` numbers the rows of each series (``pos`` from 0 in time
-  order).  Each series' time range is cut into slices sized to hold about
-  ``block_rows`` rows, rows are numbered inside their slice, and the numbers
-  are shifted by the counts of earlier slices (a small table of one row per
-  series and slice), so a long series is numbered by many tasks.
+  order).  Rows are numbered inside their day and the numbers are shifted by
+  the counts of earlier days (a small table of one row per series and day), so
+  a long series is numbered by many tasks, whatever dates stray into it.
 * :func:`over_rows` evaluates row-frame window expressions (lags, trailing
   means, differences) inside fixed-size blocks of ``pos``.  Each block also
   receives a copy of the last ``lookback`` rows of the block before it (a
@@ -31,18 +30,24 @@ from pyspark.sql import functions as F
 # Rows per block for blocked windows.  One block is one window task, so this
 # bounds the rows a single task sorts and buffers.
 BLOCK_ROWS = 1 << 17
+# Rows per block for searches, which compare a query with every row of a block.
+SEARCH_ROWS = 1 << 8
 
 _BLK = "_blk"
 _HALO = "_halo"
 
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_DAY = 86_400_000_000
+
+
+def _is_time(df: DataFrame, col: str) -> bool:
+    return df.schema[col].dataType.typeName() in ("timestamp_ntz", "timestamp")
 
 
 def _order_number(df: DataFrame, col: str) -> Column:
     """The ordering column as a long (microseconds for timestamps), zone-free."""
-    dtype = df.schema[col].dataType.typeName()
-    if dtype in ("timestamp_ntz", "timestamp"):
+    if _is_time(df, col):
         return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(col).cast("timestamp_ntz"))
     return F.col(col).cast("long")
 
@@ -51,33 +56,26 @@ def index_rows(df: DataFrame, key: str, order: str, pos: str = "pos",
                count: str | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``pos``: the 0-based position of each row within its ``key`` in ``order``.
 
-    ``order`` (a timestamp or integer column) must be unique within a key.
-    Each key's range of ``order`` is cut into equal-width slices sized to
-    hold about ``block_rows`` rows, rows are numbered inside their slice, and
-    the numbers are shifted by the row counts of the earlier slices, a small
-    table of one row per (key, slice).  The result depends only on the data,
-    so a recomputed partition always gets the same numbers.  With ``count``
-    set, the series length is added under that name.
+    ``order`` (a timestamp or integer column) must be unique within a key;
+    rows where it is null are left out.  Rows are numbered inside their slice,
+    a day or ``block_rows`` integers, and the numbers are shifted by the row
+    counts of the earlier slices.  The join with these counts and the numbering
+    share one shuffle of the rows.  The result depends only on the data, so a
+    recomputed partition always gets the same numbers.  With ``count`` set, the
+    series length is added under that name.
     """
-    u = _order_number(df, order)
-    d = df.withColumn("_u", u)
-    stats = d.groupBy(key).agg(F.min("_u").alias("_u0"), F.max("_u").alias("_u1"),
-                               F.count(F.lit(1)).alias("_n"))
-    span = (F.col("_u1") - F.col("_u0") + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(float(block_rows)) / F.col("_n")))
-    stats = stats.select(key, "_u0", width.cast("long").alias("_width"),
-                         *([F.col("_n").alias(count)] if count else []))
-    sliced = d.join(stats, key).withColumn(
-        "_slice", F.floor((F.col("_u") - F.col("_u0")) / F.col("_width")).cast("long"))
-    local = sliced.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(key, "_slice").orderBy("_u")) - 1)
-    sizes = local.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
-                           .alias("_off"))
-    return (local.join(offsets, [key, "_slice"])
-            .withColumn(pos, (F.col("_i") + F.col("_off")).cast("long"))
-            .drop("_u", "_u0", "_width", "_slice", "_i", "_off"))
+    width = _DAY if _is_time(df, order) else block_rows
+    d = df.withColumn("_u", _order_number(df, order)).withColumn(
+        "_slice", F.floor(F.col("_u") / F.lit(width)).cast("long"))
+    series = Window.partitionBy(key)
+    before = series.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_cnt")).select(
+        key, "_slice", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        *([F.sum("_cnt").over(series).alias(count)] if count else []))
+    local = F.row_number().over(Window.partitionBy(key, "_slice").orderBy("_u")) - 1
+    return (d.join(offsets, [key, "_slice"])
+            .withColumn(pos, (local + F.col("_off")).cast("long"))
+            .drop("_u", "_slice", "_off"))
 
 
 def series_length(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -176,7 +174,7 @@ def suffix_min(df: DataFrame, key: str, pos: str, value: str, name: str = "suffi
 
 
 def first_at_least(rows: DataFrame, queries: DataFrame, key: str, pos: str, value: str,
-                   carry: Sequence[str] = (), block_rows: int = BLOCK_ROWS,
+                   carry: Sequence[str] = (), block_rows: int = SEARCH_ROWS,
                    levels: int = 2) -> DataFrame:
     """For each query ``(key, qpos, threshold)``, the first row at or after ``qpos``
     whose ``value`` is at least ``threshold``.
@@ -186,8 +184,9 @@ def first_at_least(rows: DataFrame, queries: DataFrame, key: str, pos: str, valu
     runs inside the query's block first.  Queries left open look for the first
     later block whose maximum reaches the threshold; that search is the same
     problem on the table of block maxima (one row per block), solved the same
-    way for ``levels`` levels, so a query is compared with at most one block
-    of rows or summaries per level, never with its whole series.
+    way for ``levels`` levels.  A query is compared with at most one block of
+    rows or summaries per level and, at the top, with one summary for every
+    ``block_rows ** levels`` rows, never with its whole series.
     """
     fields = [value, *carry]
     ident = [key, "qpos", "threshold"]
@@ -238,19 +237,15 @@ def latest_before(rows: DataFrame, queries: DataFrame, key: str, pos: str = "pos
                   ts: str = "ts", at: str = "at", strict: bool = True) -> DataFrame:
     """For each query ``(key, at)``, the ``pos`` of the latest row with ``ts`` before ``at``.
 
-    Rows carry a dense ``pos``.  Each row owns the time span up to the next
-    row's ``ts``; a query falls into exactly one span, found by an equi-join on
-    the key with a range condition, so no query is paired with every row of
-    its series.  Adds ``before_pos`` (null when no row precedes ``at``).
+    Rows and queries are put in one order and each query takes over the last
+    ``pos`` before it, filled forward day by day, so no query is paired with
+    rows.  Adds ``before_pos`` (null when no row precedes ``at``).  Without
+    ``strict`` a row at ``at`` itself counts too.
     """
-    nxt = rows.select(key, (F.col(pos) - 1).alias(pos), F.col(ts).alias("_next_ts"))
-    spans = rows.select(key, pos, ts).join(nxt, [key, pos], "left").alias("s")
-    q = queries.alias("q")
-    if strict:
-        inside = ((F.col(f"s.{ts}") < F.col(f"q.{at}"))
-                  & (F.col("s._next_ts").isNull() | (F.col(f"q.{at}") <= F.col("s._next_ts"))))
-    else:
-        inside = ((F.col(f"s.{ts}") <= F.col(f"q.{at}"))
-                  & (F.col("s._next_ts").isNull() | (F.col(f"q.{at}") < F.col("s._next_ts"))))
-    cond = (F.col(f"q.{key}") == F.col(f"s.{key}")) & inside
-    return q.join(spans, cond, "left").select("q.*", F.col(f"s.{pos}").alias("before_pos"))
+    # twice the time leaves room to put queries before or after rows of the same time
+    row_turn, query_turn = (1, 0) if strict else (0, 1)
+    asked = queries.withColumn("_at", 2 * _order_number(queries, at) + query_turn)
+    known = rows.select(key, (2 * _order_number(rows, ts) + row_turn).alias("_at"), F.col(pos).alias("before_pos"))
+    both = known.unionByName(asked.select(key, "_at").distinct().withColumn("before_pos", F.lit(None).cast("long")))
+    filled = fill_forward(both, key, "_at", ["before_pos"], block_rows=2 * _DAY)
+    return asked.join(filled.where(F.pmod("_at", F.lit(2)) == query_turn), [key, "_at"], "left").drop("_at")

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from meterflow.operators import sequence as seq
@@ -87,3 +89,36 @@ def test_first_at_least(spark, block):
         want = next(((j, seq_rows[j][1], seq_rows[j][0]) for j in range(i, len(seq_rows))
                      if seq_rows[j][1] >= thr), (None, None, None))
         assert got[(k, i)] == want
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_latest_before(spark, strict):
+    day = datetime(2024, 1, 1)
+    times = {"a": [day + timedelta(hours=7 * i) for i in range(30)], "b": [day]}
+    rows = spark.createDataFrame([(k, i, t) for k, ts in times.items() for i, t in enumerate(ts)],
+                                 "k string, pos long, ts timestamp_ntz")
+    asked = [(k, day + timedelta(hours=h)) for k in ("a", "b", "none") for h in (-5, 0, 7, 8, 90, 9000)]
+    queries = spark.createDataFrame(asked, "k string, at timestamp_ntz")
+    got = {(r.k, r["at"]): r.before_pos for r in seq.latest_before(rows, queries, "k", strict=strict).collect()}
+    for k, at in asked:
+        earlier = [i for i, t in enumerate(times.get(k, [])) if t < at or (t == at and not strict)]
+        assert got[(k, at)] == (earlier[-1] if earlier else None)
+
+
+def test_stray_date_leaves_numbering_right(spark):
+    day = datetime(2024, 1, 1)
+    times = [day + timedelta(hours=i) for i in range(500)] + [datetime(2099, 1, 1), datetime(1901, 1, 1)]
+    df = spark.createDataFrame([("a", t) for t in times], "k string, t timestamp_ntz")
+    got = {r.t: (r.pos, r.n) for r in seq.index_rows(df, "k", "t", count="n").collect()}
+    assert got == {t: (i, len(times)) for i, t in enumerate(sorted(times))}
+
+
+def test_many_drops_of_one_series(spark):
+    """Each search touches a few blocks, so 30,000 of them over 100,000 rows stay quick."""
+    values = [(i * 7919) % 1000 for i in range(100_000)]
+    rows = spark.createDataFrame(pd.DataFrame({"k": "a", "pos": range(len(values)), "v": values}))
+    queries = rows.where("pos % 3 = 0 AND pos < 90000").selectExpr("k", "pos AS qpos", "CAST(v + 15 AS BIGINT) AS threshold")
+    got = {r.qpos: r.hit_pos for r in seq.first_at_least(rows, queries, "k", "pos", "v").collect()}
+    assert len(got) == 30_000
+    for i in range(0, 90_000, 999):
+        assert got[i] == next((j for j in range(i, len(values)) if values[j] >= values[i] + 15), None)
