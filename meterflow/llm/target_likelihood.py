@@ -57,11 +57,11 @@ def repeated_words(words: Column) -> Column:
     return let(windows, count)
 
 
-def learn_weights(docs: DataFrame, labels: DataFrame, most_trusted: int) -> list[float] | None:
+def learn_weights(docs: DataFrame, labels: DataFrame) -> list[float] | None:
     """Log ratio of each bucket's share in trusted texts to its share in all texts."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("good", F.lit(1))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left")
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("good", F.lit(1))
+    # labels grow with the corpus, so Spark decides by their size how to join them
+    counts = (docs.select("doc_id", "text").join(good, "doc_id", "left")
               .select("good", F.explode(let(text_words(F.col("text")), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect())  # a row a bucket
     trusted, raw = sum(r["good"] for r in counts), sum(r["raw"] for r in counts)
@@ -73,16 +73,16 @@ def learn_weights(docs: DataFrame, labels: DataFrame, most_trusted: int) -> list
     return weights
 
 
-def rate_quality(docs: DataFrame, labels: DataFrame, most_trusted: int = 20_000, least_score: float = LEAST_SCORE) -> DataFrame:
+def rate_quality(docs: DataFrame, labels: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Word statistics and the verdict for each row of ``docs`` (doc_id, text), given ``labels`` (doc_id, quality).
 
     ``base_failed`` marks texts of fewer than 50 words and those that mostly repeat
-    themselves; ``kept`` the others whose ``score`` reaches ``least_score``.  At most
-    ``most_trusted`` documents of quality 1 make the trusted multinomial; the other
-    one counts all documents.  Null and empty texts have no words and score 0.
+    themselves; ``kept`` the others whose ``score`` reaches ``least_score``.  All
+    documents of quality 1 make the trusted multinomial; the other one counts all
+    documents.  Null and empty texts have no words and score 0.
     Without trusted documents every score is 0.
     """
-    weights = learn_weights(docs, labels, most_trusted)
+    weights = learn_weights(docs, labels)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def score(words: Column) -> Column:
