@@ -9,9 +9,10 @@ order) that contains the key.
 
 Two forms are offered:
 
-* :func:`merge_batch` merges one arriving workbook into a stored table.  A
-  stored row is replaced only by a batch that is not older in batch order, so
-  merging a batch twice, or replaying an older batch, changes nothing.
+* :func:`write_merge` merges arriving workbooks into a stored table.  A stored
+  row is replaced only by a batch that is not older in batch order, so merging
+  a batch twice, or replaying an older batch, changes nothing.  The table is
+  partitioned by month and only months with new rows are read and rewritten.
 * :func:`merged_readings` computes the final table of many batches at once
   with one aggregation, the way a backfill would.
 """
@@ -21,12 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.session import checkpointed
+from meterflow.session import checkpointed, fresh_shared_path
+from meterflow.sources.logs import table_exists
 from meterflow.sources.tables import read_table
 from meterflow.sources.workbooks import WORKBOOK_ROWS_CTE, parse_workbook_rows
 
 KEY = ["series_id", "ts"]
 COLUMNS = ["series_id", "ts", "value", "site_id", "received_at", "workbook"]
+#: Most files that one merge writes into a month; the buildings are dealt over them.
+FILES_PER_MONTH = 16
 
 
 def batch_rows(raw: DataFrame) -> DataFrame:
@@ -47,34 +51,32 @@ def merged_readings(raw: DataFrame) -> DataFrame:
     return _winners(batch_rows(raw))
 
 
-def merge_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The table after merging one batch (rows of a single workbook, raw form).
+def merge_workbook_batches(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Upsert every workbook under ``source`` into the reading table at ``target``; return the stored table.
 
-    ``table`` carries ``batch_first``; ``None`` stands for an empty table.
+    Without ``target`` the table goes to a new folder under the shared checkpoint folder.
     """
-    incoming = _winners(batch_rows(batch))
-    if table is None:
-        return incoming
-    return _winners(table.unionByName(incoming))
+    target = target or fresh_shared_path(spark, "readings")
+    write_merge(spark, target, read_table(spark, source, "building_readings"))
+    return spark.read.parquet(target).select(*COLUMNS)
 
 
-def merge_workbook_batches(spark: SparkSession, source: str) -> DataFrame:
-    """Final reading table after upserting every workbook under ``source`` in batch order."""
-    raw = read_table(spark, source, "building_readings")
-    return merged_readings(raw).select(*COLUMNS)
+def write_merge(spark: SparkSession, table_path: str, raw: DataFrame) -> None:
+    """Merge whole workbooks (raw rows) into the table stored at ``table_path``.
 
-
-def write_merge(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
-    """Merge one workbook batch into the table stored at ``table_path``.
-
-    The merged result is checkpointed before it replaces the stored table, so
-    the table is never read and overwritten by the same job.
+    Only the months that the workbooks touch are read and replaced; the files of
+    other months stay.  A month's old files are removed once all new ones are
+    written, so a job that stops while it writes leaves the table as it was.
     """
-    from meterflow.sources.logs import table_exists
-
-    current = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
-    merged = checkpointed(merge_batch(current, batch))
-    merged.write.mode("overwrite").parquet(table_path)
+    month = (F.year("ts") * 100 + F.month("ts")).alias("month")
+    merged = checkpointed(merged_readings(raw).select("*", month))
+    if table_exists(spark, table_path):
+        touched = [r["month"] for r in merged.select("month").distinct().collect()]  # as many as the calendar has
+        stored = spark.read.parquet(table_path).where(F.col("month").isin(touched)).drop("month")
+        # written first, since a job can't replace files that it reads
+        merged = checkpointed(_winners(stored.unionByName(merged.drop("month"))).select("*", month))
+    (merged.repartition("month", F.pmod(F.xxhash64("series_id"), F.lit(FILES_PER_MONTH)))
+     .write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path))
 
 
 # Reference result of merging all batches.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import forest, portable
 from meterflow.operators.recursive import recursive_steps
-from meterflow.plans import hourly_model, weekly
+from meterflow.plans import hourly_model, model_fits, weekly
 
 SMALL = forest.ForestPreset("small", ("x1", "x2"), "label", trees=12, depth=6, seed=7)
 
@@ -107,7 +109,6 @@ def test_recursive_forecast_shape_and_range(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_weekly_peak_is_max_of_full_forecast(spark, data_root, scale):
-    import os
     from meterflow.sources.exports import intervals
 
     preset = forest.ForestPreset("weekly_small", forest.WEEKLY_PEAK.features, "label",
@@ -141,3 +142,28 @@ def test_weekly_run_appends_both_logs_once(spark, sf_small, scratch):
     assert peak_log.count() == n_series
     first = log.where("step = 1").select("label").first()[0]
     assert first.startswith("Monday AM (2025-09-15 05:00:00")
+
+
+def test_forecast_jobs_write_their_tables(spark, sf_small, scratch):
+    small = lambda preset: replace(preset, trees=3, depth=4)
+    for _ in range(2):
+        full = weekly.weekly_full_forecast(spark, sf_small, target=scratch, preset=small(forest.WEEKLY_PEAK))
+    log = spark.read.parquet(os.path.join(scratch, "forecast_log"))
+    assert log.count() == full.count() == 14 * full.select("series_id").distinct().count()
+
+    for _ in range(2):
+        hourly = hourly_model.three_day_forecast(spark, sf_small, target=scratch, preset=small(forest.HOURLY)).toPandas()
+    assert not hourly.duplicated(["series_id", "step"]).any() and set(hourly["step"]) == set(range(1, 73))
+    blocks = spark.read.parquet(os.path.join(scratch, "three_day_blocks")).toPandas().set_index(["series_id", "block"])
+    for (series, block), row in blocks.iterrows():
+        own = hourly[(hourly["series_id"] == series) & ((hourly["step"] - 1) // 24 + 1 == block)]["prediction"]
+        assert len(own) == 24 and (row["max_prediction"], row["min_prediction"]) == (own.max(), own.min())
+    metrics = spark.read.parquet(os.path.join(scratch, "hourly_backtest_metrics"))
+    assert metrics.count() == hourly["series_id"].nunique()
+
+
+@pytest.mark.parametrize("name", sorted(forest.PRESETS))
+def test_every_preset_fits_its_table(spark, sf_small, name):
+    trees = model_fits.forest_fit(spark, sf_small, replace(forest.PRESETS[name], trees=2, depth=3)).toPandas()
+    assert len(trees) == 2 and set(trees["preset"]) == {name} and (trees["n_train"] > 0).all()
+    assert (trees["nodes"] == 2 * trees["leaves"] - 1).all() and trees["leaves"].between(2, 8).all()

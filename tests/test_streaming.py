@@ -73,6 +73,13 @@ def test_incremental_merges_equal_backfill(spark, sf_small, scratch):
     merges.write_merge(spark, path, raw.where(F.col("workbook") == order[0].workbook))
     merges.write_merge(spark, path, raw.where(F.col("workbook") == order[-1].workbook))
     assert_same_rows(spark.read.parquet(path).select(*merges.COLUMNS), after_all)
+    # A merge leaves the files of months without new rows alone.
+    files = lambda: {m: os.listdir(os.path.join(path, m)) for m in os.listdir(path) if m.startswith("month=")}
+    before = files()
+    one_month = raw.where(F.col("workbook") == order[0].workbook).where(F.col("date_text").isNotNull()).limit(1)
+    merges.write_merge(spark, path, one_month)
+    after = files()
+    assert len(before) > 1 and sum(before[m] != after[m] for m in before) == 1
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("series_id", "ts").distinct().count()
     assert_same_rows(merges.merge_workbook_batches(spark, sf_small),
