@@ -105,6 +105,14 @@ def table_path(source: str, name: str) -> str:
     return os.path.join(source, f"{name}.parquet")
 
 
+def stream_path(source: str, name: str) -> str:
+    """Location of table ``name`` for file streams, whether it is one file or a folder of part files.
+
+    Streams take a plain path for a folder; a pattern, here with one choice, may match either.
+    """
+    return os.path.join(source, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import hour_start
 from meterflow.session import fresh_shared_path
-from meterflow.sources.tables import BUILDING_READINGS, table_path
+from meterflow.sources.tables import BUILDING_READINGS, stream_path
 from meterflow.sources.workbooks import parse_workbook_rows
 
 DEFAULT_LATE_LIMIT = dt.timedelta(days=2)
@@ -81,7 +81,7 @@ def stream_building_hourly(spark: SparkSession, source: str, target: str | None
     """Read the workbook rows under ``source`` as a stream and return hourly energy per building."""
     out = target or fresh_shared_path(spark, "building_hourly_stream")
     stream = (spark.readStream.schema(BUILDING_READINGS).option("maxFilesPerTrigger", 1000)
-              .parquet(table_path(source, "building_readings")))
+              .parquet(stream_path(source, "building_readings")))
     start_building_hourly(stream, out, late_limit).awaitTermination()
     return current_hourly(spark, out)
 

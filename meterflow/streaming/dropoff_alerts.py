@@ -19,7 +19,7 @@ from meterflow.operators import events
 from meterflow.operators import sequence as seq
 from meterflow.session import fresh_shared_path
 from meterflow.sources.logs import append_new, table_exists
-from meterflow.sources.tables import table_path
+from meterflow.sources.tables import stream_path
 from meterflow.streaming.intervals_stream import _write_batch as write_candidates
 from meterflow.streaming.intervals_stream import current_intervals, export_stream
 
@@ -49,7 +49,7 @@ def stream_dropoff_alerts(spark: SparkSession, source: str, target: str | None =
     out = target or fresh_shared_path(spark, "dropoff_alerts")
     params = dict(min_drop=min_drop, min_recovery=min_recovery, min_points=min_points,
                   points_per_day=points_per_day)
-    query = (export_stream(spark, table_path(source, "interval_exports")).writeStream
+    query = (export_stream(spark, stream_path(source, "interval_exports")).writeStream
              .foreachBatch(lambda b, i: _alert_batch(b, i, out, params))
              .option("checkpointLocation", os.path.join(out, "_checkpoint"))
              .trigger(availableNow=True).start())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterflow.session import fresh_shared_path
 from meterflow.sources.exports import clean_intervals, quarantined_exports
-from meterflow.sources.tables import INTERVAL_EXPORTS, table_path
+from meterflow.sources.tables import INTERVAL_EXPORTS, stream_path
 
 
 def export_stream(spark: SparkSession, path: str, file_glob: str = "*",
@@ -75,6 +75,6 @@ def stream_interval_ingest(spark: SparkSession, source: str, target: str | None
     folder.
     """
     out = target or fresh_shared_path(spark, "interval_stream")
-    query = start_interval_ingest(export_stream(spark, table_path(source, "interval_exports")), out)
+    query = start_interval_ingest(export_stream(spark, stream_path(source, "interval_exports")), out)
     query.awaitTermination()
     return current_intervals(spark, out)

@@ -84,3 +84,10 @@ def test_incremental_merges_equal_backfill(spark, sf_small, scratch):
     assert stored.count() == stored.select("series_id", "ts").distinct().count()
     assert_same_rows(merges.merge_workbook_batches(spark, sf_small),
                      duck_result(merges.MERGE_WORKBOOK_BATCHES_SQL, sf_small))
+
+
+def test_streams_read_files_and_folders(spark, sf_small, scratch):
+    read_table(spark, sf_small, "interval_exports").repartition(3).write.parquet(os.path.join(scratch, "interval_exports.parquet"))
+    want = ingest_interval_exports(spark, sf_small).toPandas()
+    for source in (sf_small, scratch):
+        assert_same_rows(intervals_stream.stream_interval_ingest(spark, source), want)
