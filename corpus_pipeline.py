@@ -24,8 +24,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return keep_one_of_each(docs)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Near copies share at least 0.8 of their 5-word shingles, so lightly edited and
+    extended copies go too.
+    """
+    return keep_one_of_each(docs, words=5, least=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -29,46 +29,48 @@ from meterflow.llm.components import connected_components
 from meterflow.llm.files import stored
 from meterflow.session import ship_package
 
-#: Shingle length in words, and the least similarity in hundredths.
+#: Shingle length in words, and the least similarity in hundredths, unless others are asked for.
 WORDS, LEAST = 3, 90
-#: Share of all tokens that the order by rarity ranks first.
-RANKED = 0.16
+#: Share of all tokens that the order by rarity ranks first, as a multiple of the share that similar sets can differ in.
+RANKED = 1.6
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted hashes of the distinct 3-word shingles of ``text``, A-Z in lower case.
+def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``size`` words in ``text``, A-Z in lower case.
 
-    One or two words are one shingle; without words there is none.
+    Fewer words are one shingle; without words there is none.
     """
     from xxhash import xxh3_64_intdigest
 
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     h = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(h) >= WORDS:
-        h = h[:-2] * _MIX[0] + h[1:-1] * _MIX[1] + h[2:] * _MIX[2]
+    factors = _MIX[0] ** np.arange(1, size + 1, dtype=np.uint64)
+    if len(h) >= size:
+        h = sum(h[k:len(h) - size + 1 + k] * factors[k] for k in range(size))
     elif len(h):
-        h = np.array([(h * _MIX[0] ** np.arange(1, len(h) + 1, dtype=np.uint64)).sum() + np.uint64(len(h))], np.uint64)
+        h = np.array([(h * factors[:len(h)]).sum() + np.uint64(len(h))], np.uint64)
     h ^= h >> np.uint64(29)
     h *= _MIX[1]
     h ^= h >> np.uint64(32)
     return np.unique(h)
 
 
-def prefix_size(n):
+def prefix_size(n, least: int = LEAST):
     """How many first tokens of a set of ``n`` can't all be missing from a similar set."""
-    return n - (LEAST * n + 99) // 100 + 1
+    return n - (least * n + 99) // 100 + 1
 
 
 class Neighbours:
     """Sets of one group, compared with one member at a time."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], least: int = LEAST):
+        self._least = least
         self.sizes = np.array([len(s) for s in sets])
         tokens, dense = np.unique(np.concatenate(sets), return_inverse=True)
         self._marks = np.zeros(len(tokens), bool)
         starts = np.concatenate([[0], np.cumsum(self.sizes)[:-1]])
-        take = prefix_size(self.sizes)
+        take = prefix_size(self.sizes, least)
         # falling hashes are the ends of the sorted sets; the second hash is another order of the same tokens
         second = np.argsort(np.argsort(tokens * _MIX[2]))
         ends = [dense[a + n - p:a + n] for a, n, p in zip(starts, self.sizes, take)]
@@ -97,19 +99,19 @@ class Neighbours:
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` that are similar to ``one``."""
         n, sizes = self.sizes[one], self.sizes[others]
-        others = others[100 * np.minimum(sizes, n) >= LEAST * np.maximum(sizes, n)]
+        others = others[100 * np.minimum(sizes, n) >= self._least * np.maximum(sizes, n)]
         for order in self._orders:
             if len(others):
                 others = others[self._shared(order, one, others) > 0]
         if not len(others):
             return others
         both = self._shared(self._all, one, others)
-        return others[100 * both >= LEAST * (n + self.sizes[others] - both)]
+        return others[100 * both >= self._least * (n + self.sizes[others] - both)]
 
 
-def group_links(sets: list[np.ndarray]) -> np.ndarray:
+def group_links(sets: list[np.ndarray], least: int = LEAST) -> np.ndarray:
     """For each set, the number of the first set that links lead to."""
-    near = Neighbours(sets)
+    near = Neighbours(sets, least)
     group = np.arange(len(sets))
     left = np.arange(len(sets))
     while len(left):
@@ -123,18 +125,18 @@ def group_links(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def _describe(docs: DataFrame) -> DataFrame:
+def _describe(docs: DataFrame, words: int, least: int) -> DataFrame:
     """Per document its set's size and fingerprint, and the tokens that the order by rarity needs."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        below = np.uint64(int(RANKED * 2 ** 64))
+        below = np.uint64(min(int(RANKED * (100 - least) / 100 * 2 ** 64), 2 ** 64 - 1))
         for batch in batches:
             sizes, prints, tokens = [], [], []
             for text in batch.column("text"):
-                own = shingles(text.as_py())
+                own = shingles(text.as_py(), words)
                 sizes.append(len(own))
                 prints.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                tokens.append(own[:max(int(np.searchsorted(own, below)), int(prefix_size(len(own))))].view(np.int64))
+                tokens.append(own[:max(int(np.searchsorted(own, below)), int(prefix_size(len(own), least)))].view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32()),
                                              pa.array(np.concatenate(tokens), pa.int64()))
             yield pa.RecordBatch.from_arrays(
@@ -145,7 +147,7 @@ def _describe(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n long, print binary, tokens array<long>")
 
 
-def _candidate_groups(rows: DataFrame, copies: DataFrame) -> DataFrame:
+def _candidate_groups(rows: DataFrame, copies: DataFrame, least: int) -> DataFrame:
     """``node`` and ``component`` of the nodes that share a first token by rarity with another node."""
     tokens = rows.where("n > 0").select("row", "n", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
     seen = tokens.groupBy("token").agg(F.count("*").alias("seen")).where("seen > 1")
@@ -155,16 +157,18 @@ def _candidate_groups(rows: DataFrame, copies: DataFrame) -> DataFrame:
     shared = common.groupBy("row").agg(F.count("*").alias("shared"))
     place = F.row_number().over(Window.partitionBy("row").orderBy("seen", "token"))
     n = F.col("n")
-    room = n - F.floor((LEAST * n + 99) / 100) + 1 - (F.col("held") - F.col("shared"))
+    room = n - F.floor((least * n + 99) / 100) + 1 - (F.col("held") - F.col("shared"))
     first = common.join(shared, "row").where(room > 0).withColumn("place", place).where(F.col("place") <= room)
     first = stored(first.select("row", "token"), "first-tokens")
-    least = first.groupBy("token").agg(F.min("row").alias("b"), F.count("*").alias("k")).where("k > 1")
-    return connected_components(first.join(least, "token").select(F.col("row").alias("a"), "b"))
+    lowest = first.groupBy("token").agg(F.min("row").alias("b"), F.count("*").alias("k")).where("k > 1")
+    return connected_components(first.join(lowest, "token").select(F.col("row").alias("a"), "b"))
 
 
-def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
+def link_similar(docs: DataFrame, words: int = WORDS, least: int = LEAST, block_shingles: int = 4_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs`` (doc_id, text).
 
+    Two documents are linked if their sets of shingles of ``words`` words have a
+    Jaccard similarity of at least ``least`` hundredths.
     ``component_id`` is the smallest doc_id that links lead to, the own one
     included.  Documents without words are linked with nothing.  Rows with a
     repeated id are documents of their own.  A null id is never the smallest, so a
@@ -172,11 +176,11 @@ def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
-    rows = stored(_describe(texts).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    rows = stored(_describe(texts, words, least).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     kinds = stored(rows.where("n > 0").groupBy("print").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("k")), "set-kinds")
     copies = rows.join(kinds.where("k > 1"), "print").where("row <> node").select("row")
-    groups = _candidate_groups(rows, copies)
+    groups = _candidate_groups(rows, copies, least)
 
     members = rows.select(F.col("row").alias("node"), "doc_id", "text_key", "n").join(groups, "node")
     sizes = groups.join(rows.select(F.col("row").alias("node"), "n"), "node").groupBy("component").agg(
@@ -193,7 +197,7 @@ def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
-            first = group_links(sets)
+            first = group_links(sets, least)
             return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([nodes[i] for i in first], pa.int64())],
                                               ["a", "b"])
 
@@ -207,7 +211,7 @@ def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
                     current, nodes, sets = (group, i, j), [], []
                 if not nodes or nodes[-1] != node:  # a repeated row comes once for each repetition
                     nodes.append(node)
-                    sets.append(shingles(text.as_py()))
+                    sets.append(shingles(text.as_py(), words))
         if len(nodes) > 1:
             yield close()
 
@@ -218,18 +222,18 @@ def link_similar(docs: DataFrame, block_shingles: int = 4_000_000) -> DataFrame:
     else:
         linked = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     named = kinds.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(least, "component").select("print", "component_id")
+    lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = named.join(lowest, "component").select("print", "component_id")
     return rows.join(named, "print", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = WORDS, least: int = LEAST) -> DataFrame:
     """``docs`` without documents that links lead from to one with a smaller doc_id.
 
-    Of rows that repeat an id, all stay or go together.
+    ``words`` and ``least`` are those of ``link_similar``.  Of rows that repeat an id, all stay or go together.
     """
-    later = link_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    later = link_similar(docs, words, least).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 

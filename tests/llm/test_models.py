@@ -50,15 +50,15 @@ def test_piece_columns(spark):
     assert len(rows) == len(odd_texts()) and all(r["round_trip"] and len(r["token_ids"]) == r["n_tokens"] for r in rows)
 
 
-def brute_groups(texts):
+def brute_groups(texts, size=3, limit=90):
     sets = []
     for _, text in texts:
         own = (text or "").encode().lower().split()
-        sets.append(set(zip(own, own[1:], own[2:])) if len(own) > 2 else {tuple(own)} if own else set())
+        sets.append(set(zip(*(own[k:] for k in range(size)))) if len(own) >= size else {tuple(own)} if own else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= limit * len(a | sets[j]):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {}
@@ -85,6 +85,30 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _, c in want if i == c}
 
 
+def test_near_copies_by_other_lengths_and_limits(spark):
+    rng = random.Random(12)
+    texts = odd_texts() + [(10, "one two three four"), (11, "one two three four")]
+    for base in range(8):
+        words = sentence(rng, rng.choice([30, 200])).split()
+        for k in range(12):
+            own = list(words)
+            for _ in range(rng.randint(0, 1 + len(own) // 40)):
+                own[rng.randrange(len(own))] = sentence(rng, 1)
+            texts.append((100 * base + 100 - k, " ".join(own)))
+    for block in (4_000_000, 1000):
+        got = jaccard_orders.link_similar(table(spark, texts), words=5, least=80, block_shingles=block)
+        assert sorted(map(tuple, got.collect()), key=repr) == brute_groups(texts, 5, 80)
+
+
+def test_pipeline_drops_edited_and_extended_copies(spark):
+    rng = random.Random(13)
+    first, second = sentence(rng, 200).split(), sentence(rng, 500)
+    edited = [sentence(rng, 1) + "x" if i in (30, 70, 110, 150) else w for i, w in enumerate(first)]
+    texts = [(1, " ".join(first)), (2, " ".join(edited)), (3, second), (4, f"{second} {sentence(rng, 80)}"), (5, sentence(rng, 200))]
+    kept = dict(corpus_pipeline.STAGES)["near copies"](spark, table(spark, texts), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3, 5}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (1000, 1001), (5, 5)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
