@@ -11,9 +11,10 @@ from meterflow.functions.binding import let
 SPAN = "struct<start:int,end:int,value:string>"
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern``, leftmost first and without overlap, as an array of spans."""
     none = F.array().cast(f"array<{SPAN}>")
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def place(found: Column) -> Column:
         # the texts before the matches tell where each one begins
@@ -29,7 +30,7 @@ def match_spans(text: Column, pattern: str) -> Column:
         pairs = F.zip_with(before, found, lambda b, v: F.struct(b.alias("before"), v.alias("value")))
         return F.aggregate(pairs, begin, add, lambda done: done["spans"])
 
-    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)).otherwise(none)
+    return F.when(F.rlike(text, pattern), let(F.regexp_extract_all(text, pattern, F.lit(0)), place)).otherwise(none)
 
 
 def with_kind(spans: Column, kinds: list[str], kind: str) -> Column:

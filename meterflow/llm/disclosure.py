@@ -5,7 +5,7 @@ form.  Hiding them is not enough where other words always come with one and the
 same value.  How much a word tells of a value is measured over the corpus: their
 pointwise mutual information, as a share of the value's own information.  Words
 above a first threshold are replaced by a general word, above a second one they
-are removed.  A word counts only if it accompanies the value in several different
+are removed, wherever they stand in any text.  A word counts only if it accompanies the value in several different
 wordings, so copies of one text are no evidence.
 """
 
@@ -26,7 +26,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words that can give a value away: letters only, four or more.
 TERM = r"\p{L}{4,}"
-#: Characters on either side of a value in which words count as its company.
+#: Characters on either side of a value in which words are evidence, as its company.
 REACH = 60
 #: Least number of different wordings.
 LEAST_WORDINGS = 3
@@ -62,13 +62,13 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def _company(text: Column, spans: Column, kind: str) -> Column:
-    """The words around each value, with their places and neighbours."""
+    """The words around each value, with their neighbours."""
     def side(first: Column, length: Column) -> Column:
         words = match_spans(F.substr(text, first + 1, length), TERM)
         # words at the cut may be parts of longer ones
         whole = F.filter(words, lambda w: ((w["start"] > 0) | (first == 0)) & (w["end"] < length))
         return let(whole, lambda ws: F.transform(ws, lambda w, i: F.struct(
-            (first + w["start"]).alias("start"), (first + w["end"]).alias("end"), F.lower(w["value"]).alias("term"),
+            F.lower(w["value"]).alias("term"),
             F.xxhash64(F.lower(F.get(ws, i - 1)["value"]), F.lit(0), F.lower(F.get(ws, i + 1)["value"])).alias("wording"))))
 
     def around(span: Column) -> Column:
@@ -80,19 +80,38 @@ def _company(text: Column, spans: Column, kind: str) -> Column:
     return F.flatten(F.transform(spans, around))
 
 
+def _words(text: Column) -> Column:
+    """The different words of ``text``, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+
+
 def _telling_words(company: DataFrame, texts: DataFrame) -> DataFrame:
-    """``value`` and ``term`` of words that disclose a value, with the ``share`` of its information."""
+    """``term`` of words that disclose a value, with the ``share`` of its information, the largest one of all values."""
     wordings = company.groupBy("value", "term", "wording").agg(F.count("*").alias("n"))
     pairs = stored(wordings.groupBy("value", "term").agg(F.sum("n").alias("together"), F.max("n").alias("most"), F.count("*").alias("k"))
                    .where((F.col("k") >= LEAST_WORDINGS) & (2 * F.col("most") <= F.col("together"))), "value-words")
     values = company.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    spoken = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    spoken = texts.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
     words = spoken.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
     total = texts.count()
     own = F.log2(total / F.col("n_value"))
     shared = F.log2(F.col("together") * total / (F.col("n_value") * F.col("n_term")))
     return (pairs.join(values, "value").join(words, "term").withColumn("share", F.when(own > 0, shared / own).otherwise(0.0))
-            .where(F.col("share") >= GENERALISE).select("value", "term", "share"))
+            .where(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
+
+
+def _occurrences(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """``terms``, the spans of all ``telling`` words (term, share), for each doc_id and text_key of ``texts`` that has some."""
+    spoken = texts.select("doc_id", "text_key", F.explode(_words(F.col("text"))).alias("word"))
+    held = (spoken.join(telling, F.lower("word") == F.col("term")).groupBy("doc_id", "text_key")
+            .agg(F.collect_set(F.struct("word", "share")).alias("held")).withColumnsRenamed({"doc_id": "id", "text_key": "key"}))
+    # texts that hold telling words grow with the corpus, so they are never to be sent to every executor
+    found = texts.join(held.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    whole = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("held.word", "|"), F.lit(r")(?!\p{L})"))
+    return found.select("id", "key", let(F.map_from_entries("held"), lambda shares: F.transform(
+        match_spans(F.col("text"), whole), lambda w: F.struct(
+            w["start"].alias("start"), w["end"].alias("end"), F.element_at(shares, w["value"]).alias("share")))).alias("terms")
+        ).dropDuplicates(["id", "key"])  # repeated rows have the same spans
 
 
 def find_personal(docs: DataFrame) -> DataFrame:
@@ -100,22 +119,22 @@ def find_personal(docs: DataFrame) -> DataFrame:
 
     ``text_key`` is the hash of the text.  Null and empty texts have no spans.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn(
+        "text_key", F.xxhash64("text"))
     text = F.col("text")
-    found = texts.withColumn("text_key", F.xxhash64("text")).select(
+    found = texts.select(
         "doc_id", "text_key", "text", *[s.alias(k) for k, s in base_spans(text).items()])
     some = F.size("email") + F.size("ip") + F.size("card") + F.size("phone") > 0
     company = F.concat(*[_company(text, F.col(k), k) for k in KINDS[:4]])
     found = stored(found.withColumn("company", F.when(some, company)).drop("text")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-spans")
     words = found.select("row", F.explode("company").alias("c")).select("row", "c.value", "c.word.*")
-    terms = (words.join(stored(_telling_words(words, texts), "telling-words"), ["value", "term"])
-             .groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end", "share")).alias("terms")))
+    terms = _occurrences(texts, stored(_telling_words(words, texts), "telling-words"))
     none = F.array().cast("array<struct<start:int,end:int,share:double>>")
     base = F.concat(*[F.transform(F.col(k), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS[:4]])
-    return found.drop("company").join(terms, "row", "left").withColumn(
-        "terms", F.filter(F.coalesce("terms", none), lambda t: ~overlaps(t, base))).drop("row")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return found.drop("company", "row").join(terms, same, "left").drop("id", "key").withColumn(
+        "terms", F.filter(F.coalesce("terms", none), lambda t: ~overlaps(t, base)))
 
 
 def report_personal(docs: DataFrame) -> DataFrame:
