@@ -6,7 +6,7 @@ same value.  How much a word tells of a value is measured over the corpus: their
 pointwise mutual information, as a share of the value's own information.  Words
 above a first threshold are replaced by a general word, above a second one they
 are removed, wherever they stand in any text.  A word counts only if it accompanies the value in several different
-wordings, so copies of one text are no evidence.
+texts, so copies of one text are no evidence.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}{4,}"
 #: Characters on either side of a value in which words are evidence, as its company.
 REACH = 60
-#: Least number of different wordings.
-LEAST_WORDINGS = 3
+#: Least number of different texts.
+LEAST_TEXTS = 3
 #: Shares of a value's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[WORD]", "removed": ""}
@@ -62,20 +62,18 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def _company(text: Column, spans: Column, kind: str) -> Column:
-    """The words around each value, with their neighbours."""
+    """The words around each value."""
     def side(first: Column, length: Column) -> Column:
         words = match_spans(F.substr(text, first + 1, length), TERM)
         # words at the cut may be parts of longer ones
         whole = F.filter(words, lambda w: ((w["start"] > 0) | (first == 0)) & (w["end"] < length))
-        return let(whole, lambda ws: F.transform(ws, lambda w, i: F.struct(
-            F.lower(w["value"]).alias("term"),
-            F.xxhash64(F.lower(F.get(ws, i - 1)["value"]), F.lit(0), F.lower(F.get(ws, i + 1)["value"])).alias("wording"))))
+        return F.transform(whole, lambda w: F.lower(w["value"]))
 
     def around(span: Column) -> Column:
         value = F.lower(span["value"]) if kind == "email" else _digits(span["value"])
         begin = F.greatest(span["start"] - REACH, F.lit(0))
         words = F.concat(side(begin, span["start"] - begin), side(span["end"], F.lit(REACH)))
-        return F.transform(words, lambda w: F.struct(F.concat(F.lit(kind + ":"), value).alias("value"), w.alias("word")))
+        return F.transform(words, lambda w: F.struct(F.concat(F.lit(kind + ":"), value).alias("value"), w.alias("term")))
 
     return F.flatten(F.transform(spans, around))
 
@@ -87,9 +85,9 @@ def _words(text: Column) -> Column:
 
 def _telling_words(company: DataFrame, texts: DataFrame) -> DataFrame:
     """``term`` of words that disclose a value, with the ``share`` of its information, the largest one of all values."""
-    wordings = company.groupBy("value", "term", "wording").agg(F.count("*").alias("n"))
-    pairs = stored(wordings.groupBy("value", "term").agg(F.sum("n").alias("together"), F.max("n").alias("most"), F.count("*").alias("k"))
-                   .where((F.col("k") >= LEAST_WORDINGS) & (2 * F.col("most") <= F.col("together"))), "value-words")
+    by_text = company.groupBy("value", "term", "text_key").agg(F.count("*").alias("n"))
+    pairs = stored(by_text.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("k"))
+                   .where(F.col("k") >= LEAST_TEXTS), "value-words")
     values = company.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     spoken = texts.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
     words = spoken.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
@@ -125,10 +123,10 @@ def find_personal(docs: DataFrame) -> DataFrame:
     found = texts.select(
         "doc_id", "text_key", "text", *[s.alias(k) for k, s in base_spans(text).items()])
     some = F.size("email") + F.size("ip") + F.size("card") + F.size("phone") > 0
-    company = F.concat(*[_company(text, F.col(k), k) for k in KINDS[:4]])
+    company = F.array_distinct(F.concat(*[_company(text, F.col(k), k) for k in KINDS[:4]]))
     found = stored(found.withColumn("company", F.when(some, company)).drop("text")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-spans")
-    words = found.select("row", F.explode("company").alias("c")).select("row", "c.value", "c.word.*")
+    words = found.select("row", "text_key", F.explode("company").alias("c")).select("row", "text_key", "c.*")
     terms = _occurrences(texts, stored(_telling_words(words, texts), "telling-words"))
     none = F.array().cast("array<struct<start:int,end:int,share:double>>")
     base = F.concat(*[F.transform(F.col(k), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS[:4]])
