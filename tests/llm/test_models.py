@@ -151,6 +151,26 @@ def test_conversations_from_quotations(spark):
                    "d": ("a", 1, "a", "Which ones?"), "e": ("e", 0, None, "Hello"), "f": ("f", 0, None, ""), "g": ("g", 0, None, "earlier")}
 
 
+def conversations(spark, mails, kind="long"):
+    rows = chat_quotes.link_quotations(spark.createDataFrame(mails, f"message_id string, sent {kind}, text string")).collect()
+    return {r["message_id"]: (r["conversation_id"], r["parent_id"]) for r in rows}
+
+
+def test_replies_to_common_messages_stay_in_their_conversations(spark):
+    """The messages are made up for the test."""
+    mails = []
+    for k in range(30):  # every second message is the same in all conversations
+        mails += [(f"{k}a", 10 * k, f"Question number {k}?"), (f"{k}b", 500_000 + k, f"Thanks.\n\n> Question number {k}?"),
+                  (f"{k}c", 1_000_000 - k, f"Answer {k}\n\n> Thanks.\n> > Question number {k}?")]
+    # the passages alone were last written by others; only one message holds both, and one that was trimmed
+    mails += [("p", 1, "Yes.\n\nNo."), ("q", 2, "Yes."), ("r", 3, "No."), ("s", 4, "> Yes.\n>\n> No.\nWhich one?")]
+    got = conversations(spark, mails)
+    assert all(got[f"{k}c"] == (f"{k}a", f"{k}b") and got[f"{k}b"] == (f"{k}a", f"{k}a") for k in range(30))
+    assert got["s"] == ("p", "p")
+    days = [(i, f"2024-01-{1 + sent % 28:02} {sent:08}", text) for i, sent, text in mails[-4:]]
+    assert conversations(spark, days, "string")["s"] == ("p", "p")
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert jaccard_orders.link_similar(none).count() == 0
