@@ -110,7 +110,8 @@ def _latest_authors(keys: DataFrame, kind: str) -> DataFrame:
 def _parents(parsed: DataFrame, kind: str) -> DataFrame:
     """``message_id`` and ``parent_id`` of the messages that quote a known one."""
     keys = parsed.select("message_id", "sent", F.explode("keys").alias("k")).select("message_id", "sent", "k.*")
-    found = keys.where("base = 1").join(_latest_authors(keys, kind), ["key", "sent"])
+    found = keys.where("base > 0").join(_latest_authors(keys, kind), ["key", "sent"])
+    # the shallowest level that is known counts
     nearest = stored(found.groupBy("message_id").agg(F.collect_set(F.struct("base", "author")).alias("found")).select(
         "message_id", F.array_min("found")["base"].alias("base"),
         F.filter("found", lambda f: f["base"] == F.array_min("found")["base"])["author"].alias("authors")), "quoted-authors")
@@ -136,7 +137,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     ``parent_id`` is the earlier message that wrote most of what the message
     quotes at the first level; on a tie the one that shares more of the deeper
-    levels, then the latest one.  ``conversation_id`` is the message at
+    levels, then the latest one.  If nobody is known to have written the first
+    level, the next one that is known counts.  ``conversation_id`` is the message at
     the beginning, ``turn`` the number of answers from there, and ``text`` the
     author's own words without quotations.  Sorted by conversation_id, turn and
     sent, answers follow what they answer.  Messages that quote nothing known

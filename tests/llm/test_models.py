@@ -171,6 +171,13 @@ def test_replies_to_common_messages_stay_in_their_conversations(spark):
     assert conversations(spark, days, "string")["s"] == ("p", "p")
 
 
+def test_deeper_quotations_bridge_missing_messages(spark):
+    """The messages are made up for the test."""
+    mails = [("a", 1, "Where is the key?"), ("b", 2, None), ("c", 3, "Found it.\n> \n> > Where is the key?"),
+             ("d", 4, "Good.\n> a lost message\n> > Found it.\n> > > Where is the key?")]
+    assert conversations(spark, mails) == {"a": ("a", None), "b": ("b", None), "c": ("a", "a"), "d": ("a", "c")}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert jaccard_orders.link_similar(none).count() == 0
