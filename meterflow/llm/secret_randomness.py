@@ -29,7 +29,7 @@ ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 #: Tokens that are tested: long ones with letters and digits.
-TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 ALPHABETS = {
     "base16": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -90,7 +90,7 @@ def randomness(token: Column, encoding: Column) -> Column:
 
 
 def _length_class(size: Column) -> Column:
-    """Lengths are told apart by doubling, in steps of a half."""
+    """Lengths are told apart by doubling, in steps of a half; 16 to 19 characters are the first class."""
     return F.floor(2 * F.log2(size / 20.0)).cast("int")
 
 
