@@ -3,16 +3,18 @@
 Every record is a gzip member of its own.  The reader checks each record's
 length and digest.  Where a check fails it looks for the next member or version
 line that starts a valid record, goes on from there, and reports the bytes in
-between as quarantined.  Plain records without compression are read as well.
+between as quarantined.  Plain records without compression are read as well, and
+members that hold several records.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from hashlib import sha256
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from meterflow.session import fresh_shared_path, ship_package
 
 VERSION, MEMBER = b"WARC/1.1", b"\x1f\x8b\x08"
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
+PLAIN_START = re.compile(rb"WARC/1\.[01]\r\n")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads below this size are always stored.
 LEAST_REVISIT = 100
@@ -32,7 +35,7 @@ STEP = 1 << 16
 
 @dataclass
 class Record:
-    """One valid record and where it lies in its file."""
+    """One valid record and where it, or the member that holds it, lies in its file."""
 
     start: int
     end: int
@@ -43,7 +46,7 @@ class Record:
 
 @dataclass
 class Gap:
-    """Bytes between valid records, and the first check that failed there."""
+    """Bytes between valid records, or the member that holds them, and the first check that failed there."""
 
     start: int
     end: int
@@ -100,10 +103,11 @@ def _parse(data: bytes, start: int) -> tuple[int, dict[str, str], dict[str, str]
     return end + 4, headers, http, payload
 
 
-def _read_at(data: bytes, start: int) -> Record:
-    if data[start:start + 3] != MEMBER:
+def _read_at(data: bytes, start: int, packed: bool) -> tuple[int, Iterable[Record | Gap]]:
+    """End and content of the plain record or the member at ``start``."""
+    if not packed or data[start:start + 3] != MEMBER:
         end, *parts = _parse(data, start)
-        return Record(start, end, *parts)
+        return end, [Record(start, end, *parts)]
     unpacker, at, out = zlib.decompressobj(wbits=31), start, []
     try:
         while not unpacker.eof and at < len(data):
@@ -113,30 +117,40 @@ def _read_at(data: bytes, start: int) -> Record:
         raise Damaged("broken member") from None
     if not unpacker.eof:
         raise Damaged("member without end")
-    _, *parts = _parse(b"".join(out), 0)
-    return Record(start, min(at, len(data)) - len(unpacker.unused_data), *parts)
+    end = min(at, len(data)) - len(unpacker.unused_data)
+    inside, first = salvage(b"".join(out), packed=False), []
+    for item in inside:
+        first.append(item)
+        if isinstance(item, Record):
+            break
+    else:
+        raise Damaged(first[0].reason if first else "no record header")
+    return end, (replace(item, start=start, end=end) for item in chain(first, inside))
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
-    """All valid records of an archive in order, with the damaged stretches between them."""
+def salvage(data: bytes, packed: bool = True) -> Iterator[Record | Gap]:
+    """All valid records of an archive in order, with the damaged stretches between them.
+
+    Members are unpacked only if ``packed``.
+    """
     at, lost, reason = 0, None, ""
     while at < len(data):
         if lost is None and data[at] == 0:  # padding after a file's last member
             at += 1
             continue
         try:
-            record = _read_at(data, at)
+            end, items = _read_at(data, at, packed)
         except Damaged as damage:
             if lost is None:
                 lost, reason = at, str(damage)
-            following = START.search(data, at + 1)
+            following = (START if packed else PLAIN_START).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
             yield Gap(lost, at, reason)
             lost = None
-        yield record
-        at = record.end
+        yield from items
+        at = end
     if lost is not None:
         yield Gap(lost, len(data), reason)
 

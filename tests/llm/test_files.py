@@ -88,3 +88,15 @@ def test_salvage_after_damage():
     found = list(salvage(mixed))
     assert [i.payload for i in found if isinstance(i, Record)] == [bodies[0], bodies[3], bodies[4]]
     assert sum(i.end - i.start for i in found) == len(mixed)
+
+
+def test_members_with_several_records():
+    records = [zlib.decompress(record_bytes(i, "u", b"page %d" % i, "", None, ""), wbits=31) for i in range(4)]
+    # deliberately corrupted for the test: the third record, and bytes after the last one
+    plain = records[0] + records[1] + records[2].replace(b"page", b"pale") + records[3] + b"left over"
+    packer = zlib.compressobj(wbits=31)
+    whole = packer.compress(plain) + packer.flush()
+    found = list(salvage(whole + record_bytes(9, "u", b"page 9", "", None, "")))
+    assert [x.payload if isinstance(x, Record) else x.reason for x in found] == [
+        b"page 0", b"page 1", "wrong block digest", b"page 3", "no record header", b"page 9"]
+    assert {(x.start, x.end) for x in found[:5]} == {(0, len(whole))}
