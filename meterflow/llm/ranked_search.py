@@ -31,7 +31,9 @@ from meterflow.llm.files import stored
 from meterflow.session import ship_package
 
 #: Entries of a block, and terms with repeats after which a shard closes.
-BLOCK, SHARD_TERMS = 128, 8_000_000
+BLOCK, SHARD_TERMS = 128, 4_000_000
+#: Entries that are packed at a time; whole lists, so a longer list is packed alone.
+PACKED_AT_ONCE = 200_000
 #: Queries that one task answers from a shard.
 QUERIES_AT_ONCE = 1000
 #: Rows up to which a table of query terms is sent to every executor.
@@ -215,16 +217,18 @@ def build_index(docs: DataFrame, shard_terms: int = SHARD_TERMS) -> Index:
             code = np.concatenate([c.indices.to_numpy() for c in every.chunks]).astype(np.int64)
             lengths = np.array(sizes, np.int64)
             entries, times = np.unique(code * len(ids) + np.repeat(rank, lengths), return_counts=True)
-            if len(entries):
-                by_rank = lengths[order]
-                spread = 25 + 75 * by_rank * documents // terms
-                doc = entries % len(ids)
-                lists = pack_lists(entries // len(ids), doc, 1_000_000_000 * times // (1000 * times + 8 * spread[doc]))
-                names = every.chunks[0].dictionary.cast(pa.string()).take(pa.array(lists.pop("term")))
-                n = len(names)
+            spread = 25 + 75 * lengths[order] * documents // max(terms, 1)
+            names = every.chunks[0].dictionary.cast(pa.string())
+            starts = np.searchsorted(entries, entries[::PACKED_AT_ONCE] // len(ids) * len(ids))
+            for first, last in zip(starts, [*starts[1:], len(entries)]):
+                if first == last:
+                    continue
+                (term, doc), n = np.divmod(entries[first:last], len(ids)), times[first:last]
+                lists = pack_lists(term, doc, 1_000_000_000 * n // (1000 * n + 8 * spread[doc]))
+                own = names.take(pa.array(lists.pop("term")))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard] * n), names, *[x if isinstance(x, pa.Array) else pa.array(x) for x in lists.values()],
-                     pa.nulls(n, pa.list_(pa.int64()))], ["shard", "term", *lists, "doc_ids"])
+                    [pa.array([shard] * len(own)), own, *[x if isinstance(x, pa.Array) else pa.array(x) for x in lists.values()],
+                     pa.nulls(len(own), pa.list_(pa.int64()))], ["shard", "term", *lists, "doc_ids"])
             numbers = pa.array([[ids[i] for i in order]], pa.list_(pa.int64()))
             nothing = [pa.nulls(1, t) for t in (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.binary()))]
             yield pa.RecordBatch.from_arrays([pa.array([shard]), *nothing, numbers],
@@ -238,7 +242,7 @@ def build_index(docs: DataFrame, shard_terms: int = SHARD_TERMS) -> Index:
                 sizes.append(len(found))
                 words += found
                 held += len(found)
-                if len(words) >= 500_000:
+                if len(words) >= 200_000:
                     chunks.append(pa.array(words, pa.binary()).dictionary_encode())
                     words = []
                 if held >= shard_terms:
