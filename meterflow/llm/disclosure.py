@@ -90,7 +90,8 @@ def _telling_words(company: DataFrame, texts: DataFrame) -> DataFrame:
                    .where(F.col("k") >= LEAST_TEXTS), "value-words")
     values = company.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     spoken = texts.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
-    words = spoken.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    # counted before the join, which then has one row for each word and not for each of its texts
+    words = spoken.groupBy("term").agg(F.count("*").alias("n_term")).join(pairs.select("term").distinct(), "term")
     total = texts.count()
     own = F.log2(total / F.col("n_value"))
     shared = F.log2(F.col("together") * total / (F.col("n_value") * F.col("n_term")))
