@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.binding import let
-from meterflow.llm.columns import match_spans, overlaps, span_list, with_kind
+from meterflow.llm.columns import apart, match_spans, scan, span_list, with_kind, with_text
 from meterflow.llm.files import stored
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -32,6 +32,8 @@ REACH = 60
 LEAST_TEXTS = 3
 #: Shares of a value's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
+#: Spans whose stretch of text is cut out at once before they are replaced.
+TOGETHER = 256
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "general": "[WORD]", "removed": ""}
 
 
@@ -63,19 +65,20 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 def _company(text: Column, spans: Column, kind: str) -> Column:
     """The words around each value."""
-    def side(first: Column, length: Column) -> Column:
-        words = match_spans(F.substr(text, first + 1, length), TERM)
+    def side(piece: Column, first: Column, length: Column) -> Column:
+        words = match_spans(F.substr(piece, first + 1, length), TERM)
         # words at the cut may be parts of longer ones
         whole = F.filter(words, lambda w: ((w["start"] > 0) | (first == 0)) & (w["end"] < length))
         return F.transform(whole, lambda w: F.lower(w["value"]))
 
-    def around(span: Column) -> Column:
+    def around(piece: Column, offset: Column, span: Column) -> Column:
         value = F.lower(span["value"]) if kind == "email" else _digits(span["value"])
-        begin = F.greatest(span["start"] - REACH, F.lit(0))
-        words = F.concat(side(begin, span["start"] - begin), side(span["end"], F.lit(REACH)))
+        begin = F.greatest(span["start"] - offset - REACH, F.lit(0))
+        words = F.concat(side(piece, begin, span["start"] - offset - begin), side(piece, span["end"] - offset, F.lit(REACH)))
         return F.transform(words, lambda w: F.struct(F.concat(F.lit(kind + ":"), value).alias("value"), w.alias("term")))
 
-    return F.flatten(F.transform(spans, around))
+    # one character more, so that only the start of the text counts as the start of a piece
+    return F.flatten(with_text(text, spans, REACH + 1, around))
 
 
 def _words(text: Column) -> Column:
@@ -133,7 +136,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
     base = F.concat(*[F.transform(F.col(k), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))) for k in KINDS[:4]])
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     return found.drop("company", "row").join(terms, same, "left").drop("id", "key").withColumn(
-        "terms", F.filter(F.coalesce("terms", none), lambda t: ~overlaps(t, base)))
+        "terms", apart(F.coalesce("terms", none), base))
 
 
 def report_personal(docs: DataFrame) -> DataFrame:
@@ -159,13 +162,23 @@ def sanitise(docs: DataFrame) -> DataFrame:
     spans = spans.dropDuplicates(["__id", "__key"])  # repeated rows have the same spans
     text = F.col("text")
 
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] >= done["at"], F.struct(span["end"].alias("at"), F.concat(done["out"], kept, span["by"]).alias("out"))
-                      ).otherwise(F.struct(F.greatest(span["end"], done["at"]).alias("at"), done["out"].alias("out")))
-
-    clean = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
-                        lambda d: F.concat(d["out"], F.substr(text, d["at"] + 1)))
+    def replaced(spans: Column) -> Column:
+        # each span with the end of all spans before it
+        far = scan(spans, F.lit(0), lambda at, span: F.greatest(at, span["end"]))
+        steps = F.zip_with(spans, F.concat(F.array(F.lit(0)), far), lambda span, at: F.struct(span.alias("span"), at.alias("at")))
+        return let(F.slice(steps, F.lit(1), F.size(spans)), lambda s: F.concat(F.array_join(F.transform(
+            F.sequence(F.lit(1), F.size(s), F.lit(TOGETHER)), lambda first: let(F.slice(s, first, F.lit(TOGETHER)), part)), ""),
+            F.substr(text, F.array_max(F.transform(spans, lambda x: x["end"])) + 1)))
+
+    def part(steps: Column) -> Column:
+        """The text from the first of ``steps`` to the last one; a place in a text is found by counting from its start."""
+        first = F.get(steps, F.lit(0))["at"]
+        last = F.element_at(steps, -1)
+        return let(F.substr(text, first + 1, F.greatest(last["at"], last["span"]["end"]) - first), lambda own: F.array_join(
+            F.transform(steps, lambda s: F.when(s["span"]["start"] >= s["at"], F.concat(F.substr(
+                own, s["at"] - first + 1, s["span"]["start"] - s["at"]), s["span"]["by"])).otherwise("")), ""))
+
+    clean = let(F.col("__spans"), replaced)
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("__key")), "left")
     return joined.select(*[F.when(F.col("__spans").isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c]
                            for c in docs.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.binding import let
-from meterflow.llm.columns import match_spans, overlaps, span_list, with_kind
+from meterflow.llm.columns import apart, match_spans, span_list, with_kind
 from meterflow.llm.files import stored
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -133,7 +133,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                                       for (e, c), p in sorted(least.items())], F.lit(math.inf)) <= t["p"]
     base = F.concat(*[with_kind(F.col(k), KINDS, k) for k in KINDS[:3]])
     found = found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]], base.alias("base"), "tokens")
-    random = F.filter("tokens", lambda t: accepted(t) & ~overlaps(t, F.col("base")))
+    random = apart(F.filter("tokens", accepted), F.col("base"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.concat("base", with_kind(random, KINDS, "random"))).alias("spans"))
 
