@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.files import read_files, write_files
+from meterflow.llm.files import read_files, stored, write_files
 from meterflow.session import fresh_shared_path, ship_package
 
 MAGIC = b"DACT"
@@ -277,8 +277,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      ([part] * n, [number] * n, file.doc_ids, file.starts[:-1], file.lengths, sums)],
                     ["part", "number", "doc_id", "at", "n_tokens", "ids_crc32"])
 
-    rows = read_files(spark, path).select("content").mapInArrow(
-        decode, "part long, number long, doc_id long, at long, n_tokens long, ids_crc32 long")
+    # written, as both the sizes of the files and the documents come from it
+    rows = stored(read_files(spark, path).select("content").mapInArrow(
+        decode, "part long, number long, doc_id long, at long, n_tokens long, ids_crc32 long"), "token-documents")
     # one row a file, so that the running total is over few rows
     files = rows.groupBy("part", "number").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
