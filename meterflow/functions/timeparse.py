@@ -1,15 +1,9 @@
 """Parsing of the time text found in meter exports, workbooks and load files.
 
-The text is checked once against the expected layout with a regular
-expression, split once and cast once into its numeric fields, and the value is built with
-``try_make_timestamp_ntz``.  That keeps the result a naive timestamp that does
-not depend on the session time zone, accepts one- or two-digit fields, and
-turns impossible dates (``2/30/2023``, ``0/0/0000``) into null instead of
-failing the job.
-
-The stripped text, its parts and their numbers are each bound to a name inside
-the expression, so a filter on the parsed time does not repeat the string work
-for every field.
+A regular expression checks the layout and rewrites the text as an ISO time,
+which is cast to a naive timestamp.  So the result does not depend on the
+session time zone, one- and two-digit fields are accepted, and impossible dates
+(``2/30/2023``, ``0/0/0000``) turn into null instead of failing the job.
 """
 
 from __future__ import annotations
@@ -19,17 +13,17 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.binding import let
 
-# White space of any kind, line endings included, is removed at both ends before parsing.
+# White space of any kind, line endings included.
 _EDGE_BLANKS = r"(?U)^\s+|\s+\z"
-
-# Meter export time: M/D/YYYY h:mm:ss AM|PM, month, day and hour with one or two digits.
-METER_TIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]\z"
-# Workbook time, first form: MM/DD/YY hh:mm AM|PM, year 2000 plus YY.
-WORKBOOK_US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2} [AaPp][Mm]\z"
-# Workbook and load-file time, ISO form: YYYY-MM-DD HH:MM:SS.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-
-_SEPARATORS = r"[/: -]"
+_HOUR = "(0?[1-9]|1[0-2])"
+# Meter export time: M/D/YYYY h:mm:ss AM|PM with spaces and tabs around it.
+METER_TIME = rf"^[ \t]*([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}) {_HOUR}(:[0-9]{{2}}:[0-9]{{2}}) [AaPp][Mm][ \t]*\z"
+# Workbook time, first form: MM/DD/YY hh:mm AM|PM, year 2000 plus YY, with any white space around it.
+WORKBOOK_US_TIME = rf"(?U)^\s*([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{2}}) {_HOUR}(:[0-9]{{2}}) [AaPp][Mm]\s*\z"
+# Its second form, and the time of load files, which has nothing around it.
+_ISO = "([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+WORKBOOK_ISO_TIME = rf"(?U)^\s*{_ISO}\s*\z"
+LOAD_TIME = rf"^{_ISO}\z"
 
 
 def strip_blanks(text: Column) -> Column:
@@ -47,44 +41,28 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def _field(nums: Column, i: int) -> Column:
-    return F.get(nums, F.lit(i))
-
-
-def _twelve_hour(hour: Column, meridiem: Column) -> Column:
-    """Hour of a 12-hour clock to 0..23; null when the hour is not 1..12."""
-    pm = F.upper(meridiem) == F.lit("PM")
-    return F.when((hour >= 1) & (hour <= 12),
-                  F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-
-
-def _build(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    ok = (mi < 60) & (s < 60) & (h < 24)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s)).cast("timestamp_ntz")
+def _cast(text: Column, layout: str, as_iso: str) -> Column:
+    return F.regexp_replace(text, layout, as_iso).try_cast("timestamp_ntz")
 
 
-def _meter(text: Column, parts: Column, nums: Column) -> Column:
-    hour = _twelve_hour(_field(nums, 3), _field(parts, 6))
-    ts = _build(_field(nums, 2), _field(nums, 0), _field(nums, 1), hour,
-                _field(nums, 4), _field(nums, 5))
-    return F.when(text.rlike(METER_TIME_PATTERN), ts)
+def _twelve_hour(text: Column, layout: str, as_iso: str) -> Column:
+    """Time on a 12-hour clock, null where ``text`` does not have the layout."""
+    afternoon = F.when(F.contains(F.upper(text), F.lit("P")), 12).otherwise(0)
+    return F.when(text.rlike(layout), let(_cast(text, layout, as_iso), lambda ts: ts + F.make_dt_interval(
+        hours=afternoon - F.when(F.hour(ts) == 12, 12).otherwise(0))))
 
 
-def _workbook_us(text: Column, parts: Column, nums: Column) -> Column:
-    hour = _twelve_hour(_field(nums, 3), _field(parts, 5))
-    ts = _build(_field(nums, 2) + F.lit(2000), _field(nums, 0), _field(nums, 1), hour,
-                _field(nums, 4), F.lit(0))
-    return F.when(text.rlike(WORKBOOK_US_PATTERN), ts)
+def _meter(text: Column) -> Column:
+    return _twelve_hour(text, METER_TIME, "$3-$1-$2 $4$5")
 
 
-def _iso(text: Column, parts: Column, nums: Column) -> Column:
-    ts = _build(_field(nums, 0), _field(nums, 1), _field(nums, 2), _field(nums, 3),
-                _field(nums, 4), _field(nums, 5))
-    return F.when(text.rlike(ISO_TIME_PATTERN), ts)
+def _workbook(text: Column) -> Column:
+    other = F.when(text.rlike(WORKBOOK_ISO_TIME), _cast(text, WORKBOOK_ISO_TIME, "$1"))
+    return F.when(F.contains(text, F.lit("/")), _twelve_hour(text, WORKBOOK_US_TIME, "20$3-$1-$2 $4$5")).otherwise(other)
 
 
-def _workbook(text: Column, parts: Column, nums: Column) -> Column:
-    return F.coalesce(_workbook_us(text, parts, nums), _iso(text, parts, nums))
+def _iso(text: Column) -> Column:
+    return F.when(text.rlike(LOAD_TIME), text.try_cast("timestamp_ntz"))
 
 
 _LAYOUTS = {"meter": _meter, "workbook": _workbook, "iso": _iso}
@@ -93,16 +71,13 @@ _LAYOUTS = {"meter": _meter, "workbook": _workbook, "iso": _iso}
 def with_parsed_time(df: DataFrame, text_col: str, out_col: str, layout: str) -> DataFrame:
     """Add ``out_col``: ``text_col`` parsed as ``layout`` (meter, workbook or iso).
 
-    * ``meter``: ``M/D/YYYY h:mm:ss AM|PM`` (export files);
+    * ``meter``: ``M/D/YYYY h:mm:ss AM|PM`` (export files), spaces and tabs
+      around it ignored;
     * ``workbook``: ``MM/DD/YY hh:mm AM|PM`` (year 2000 plus YY), else
-      ``YYYY-MM-DD HH:MM:SS``;
-    * ``iso``: ``YYYY-MM-DD HH:MM:SS``.
+      ``YYYY-MM-DD HH:MM:SS``, any white space around it ignored;
+    * ``iso``: exactly ``YYYY-MM-DD HH:MM:SS``.
 
-    Surrounding white space is ignored and AM/PM may be in any case.
-    The result is null when the text is blank or does not parse.
+    AM/PM may be in any case.  The result is null when the text is blank or does
+    not parse.
     """
-    build = _LAYOUTS[layout]
-    parsed = let(strip_blanks(F.col(text_col)), lambda text: let(
-        F.split(text, _SEPARATORS), lambda parts: let(
-            parts.try_cast("array<int>"), lambda nums: build(text, parts, nums))))
-    return df.withColumn(out_col, parsed)
+    return df.withColumn(out_col, _LAYOUTS[layout](F.col(text_col)))
