@@ -108,7 +108,7 @@ def outlier_audit(spark: SparkSession, source: str, lo: float = 0.0,
     return cleaning.outlier_audit(rows, lo, hi)
 
 
-_WITH_NULLS_CTE = WORKBOOK_ROWS_CTE + """,
+CLEANED_CTE = WORKBOOK_ROWS_CTE + """,
 with_nulls AS (
   SELECT series_id, ts, value, site_id, received_at FROM (
     SELECT *, row_number() OVER (PARTITION BY series_id, ts
@@ -116,7 +116,7 @@ with_nulls AS (
     FROM wb_rows WHERE ts IS NOT NULL) WHERE rn = 1),
 cleaned AS (SELECT * FROM with_nulls WHERE value >= 0 AND value < 1000)"""
 
-OUTLIER_AUDIT_SQL = "WITH " + _WITH_NULLS_CTE + """
+OUTLIER_AUDIT_SQL = "WITH " + CLEANED_CTE + """
 SELECT series_id, count(*) AS n_total,
        count(*) FILTER (WHERE value >= 0 AND value < 1000) AS n_kept,
        count(*) FILTER (WHERE value >= 1000 OR value < 0) AS n_outliers,
@@ -160,7 +160,7 @@ def clean_buildings(spark: SparkSession, source: str, target: str | None = None)
     return spark.read.parquet(paths["history"])
 
 
-CLEAN_BUILDINGS_SQL = "WITH " + _WITH_NULLS_CTE + """
+CLEAN_BUILDINGS_SQL = "WITH " + CLEANED_CTE + """
 SELECT series_id, ts, value, row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1 AS pos
 FROM cleaned"""
 
@@ -170,7 +170,7 @@ def row_position(spark: SparkSession, source: str) -> DataFrame:
     return numbered_history(spark, source).select("series_id", "ts", "pos")
 
 
-ROW_POSITION_SQL = "WITH " + _WITH_NULLS_CTE + """
+ROW_POSITION_SQL = "WITH " + CLEANED_CTE + """
 SELECT series_id, ts, row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1 AS pos
 FROM cleaned"""
 
@@ -212,7 +212,7 @@ def site_daily_energy(spark: SparkSession, source: str) -> DataFrame:
         "site_id", "day", "site_code", "region", "kwh", "n_readings", "n_buildings")
 
 
-SITE_DAILY_ENERGY_SQL = "WITH " + _WITH_NULLS_CTE + """
+SITE_DAILY_ENERGY_SQL = "WITH " + CLEANED_CTE + """
 SELECT c.site_id, CAST(c.ts AS DATE) AS day, s.site_code, lower(trim(s.region)) AS region,
        sum(c.value) AS kwh, count(*) AS n_readings, count(DISTINCT c.series_id) AS n_buildings
 FROM cleaned c LEFT JOIN sites s ON s.site_id = c.site_id
@@ -230,7 +230,7 @@ def weekly_load_profile(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_hours"))
 
 
-WEEKLY_LOAD_PROFILE_SQL = "WITH " + _WITH_NULLS_CTE + """,
+WEEKLY_LOAD_PROFILE_SQL = "WITH " + CLEANED_CTE + """,
 hourly AS (SELECT series_id, date_trunc('hour', ts) AS ts, avg(value) AS value
            FROM cleaned WHERE value <> 1.0 GROUP BY 1, 2)
 SELECT series_id, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
