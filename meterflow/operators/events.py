@@ -95,6 +95,24 @@ def sustained_drops(series: DataFrame, min_drop: float = 15.0, min_recovery: flo
     return episode
 
 
+def drop_states(series: DataFrame, min_drop: float = 15.0, min_recovery: float = 15.0,
+                min_points: int = 7, points_per_day: float = 2.0,
+                block_rows: int = seq.BLOCK_ROWS) -> DataFrame:
+    """Sustained drop-offs as ``sustained_drops`` has them, and those that are still going on.
+
+    ``status`` is recovered or open.  An open one has lasted ``min_points`` rows up
+    to the series' last row, and no ``end_ts`` or ``value_after`` yet.
+    """
+    rec = first_recovery(series, min_drop, min_recovery, block_rows)
+    last = series.groupBy("series_id").agg(F.max("pos").alias("last_pos"))
+    points = F.coalesce("duration_points", F.col("last_pos") - F.col("pos")).cast("long")
+    return rec.join(last, "series_id").withColumn("points", points).where(F.col("points") >= min_points).select(
+        "series_id", F.col("prev_ts").alias("start_ts"),
+        F.when(F.col("recovery_pos").isNull(), "open").otherwise("recovered").alias("status"),
+        F.col("recovery_ts").alias("end_ts"), F.col("points").alias("duration_points"),
+        (F.col("points") / F.lit(points_per_day)).alias("duration_days"), F.col("prev_v").alias("value_before"), "lowest", "value_after")
+
+
 def rows_at_series_max(rows: DataFrame, value: str, key: str = "series_id") -> DataFrame:
     """Every row whose ``value`` equals the greatest non-null ``value`` of its series.
 

@@ -91,6 +91,7 @@ SITES = T.StructType([
 
 SCHEMAS = {
     "interval_exports": INTERVAL_EXPORTS,
+    "feeder_exports": INTERVAL_EXPORTS,
     "building_readings": BUILDING_READINGS,
     "hourly_loads": HOURLY_LOADS,
     "forecast_log": FORECAST_LOG,

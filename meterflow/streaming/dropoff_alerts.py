@@ -1,11 +1,14 @@
-"""Sustained drop-off alerts raised while export rows stream in.
-
-Each micro-batch of export rows is added to the interval candidate table (as
-in :mod:`meterflow.streaming.intervals_stream`).  Then only the meters that
-received rows in the batch are re-examined: their clean intervals are
-re-read and every sustained drop-off episode is computed with the batch
-operator.  Episodes not alerted before are appended to the alert table, keyed
-by meter and episode start, so replays and repeated detections add nothing.
+"""Drop-off alerts raised while export rows stream in, and while the load is still low.
+
+Each micro-batch of export rows is added to the interval candidate table (as in
+:mod:`meterflow.streaming.intervals_stream`).  Then the meters that received rows
+are examined again over all their intervals so far, so late and revised rows
+count like any other.  A drop that has lasted long enough is an open alert; it
+turns into a recovered one when the load is back, and goes if later rows show
+that there was none.
+
+A batch writes the alerts of its meters to its own partition, which a repeated
+batch replaces.  The newest partition of a meter tells its current alerts.
 """
 
 from __future__ import annotations
@@ -18,46 +21,52 @@ from pyspark.sql import functions as F
 from meterflow.operators import events
 from meterflow.operators import sequence as seq
 from meterflow.session import fresh_shared_path
-from meterflow.sources.logs import append_new, table_exists
 from meterflow.sources.tables import stream_path
 from meterflow.streaming.intervals_stream import _write_batch as write_candidates
 from meterflow.streaming.intervals_stream import current_intervals, export_stream
 
 
 def _alert_batch(batch: DataFrame, batch_id: int, target: str, params: dict) -> None:
-    spark = batch.sparkSession
     write_candidates(batch, batch_id, target)
     touched = batch.select(F.col("external_point_id").alias("series_id")).distinct()
-    iv = current_intervals(spark, target).join(touched, "series_id", "left_semi") \
+    loads = current_intervals(batch.sparkSession, target).join(touched, "series_id", "left_semi") \
         .where(F.col("avg_value").isNotNull())
-    series = seq.index_rows(
-        iv.select("series_id", "ts", "avg_value", (F.col("avg_value") / F.lit(1000.0)).alias("v")),
-        "series_id", "ts")
-    found = events.sustained_drops(series, first_only=False, **params) \
-        .withColumn("detected_batch", F.lit(batch_id))
-    append_new(spark, found, os.path.join(target, "alerts"), ["series_id", "start_ts"])
+    series = seq.index_rows(loads.select("series_id", "ts", (F.col("avg_value") / F.lit(1000.0)).alias("v")), "series_id", "ts")
+    # a meter without alerts has one empty row, which ends those of earlier batches
+    found = touched.join(events.drop_states(series, **params), "series_id", "left")
+    found.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(os.path.join(target, "alerts"))
 
 
-def stream_dropoff_alerts(spark: SparkSession, source: str, target: str | None = None,
-                          min_drop: float = 15.0, min_recovery: float = 15.0,
-                          min_points: int = 7, points_per_day: float = 2.0) -> DataFrame:
-    """Stream the export rows under ``source`` and return every alert raised.
+def start_alerts(stream: DataFrame, target: str, min_drop: float = 15.0, min_recovery: float = 15.0,
+                 min_points: int = 7, points_per_day: float = 2.0):
+    """Start raising alerts for the export rows in ``stream`` under ``target``; returns the query.
 
-    Columns: the sustained drop-off episode columns plus ``detected_batch``,
-    the micro-batch in which the episode was first seen.
+    Started again with the same ``target``, it goes on where it stopped.
     """
+    params = dict(min_drop=min_drop, min_recovery=min_recovery, min_points=min_points, points_per_day=points_per_day)
+    return (stream.writeStream.foreachBatch(lambda batch, i: _alert_batch(batch, i, target, params))
+            .option("checkpointLocation", os.path.join(target, "_checkpoint")).trigger(availableNow=True).start())
+
+
+def current_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """Open and recovered drop-offs of every meter as of the batches so far."""
+    rows = spark.read.parquet(os.path.join(target, "alerts"))
+    newest = rows.groupBy("series_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["series_id", "batch_id"]).where(F.col("start_ts").isNotNull()).drop("batch_id")
+
+
+def _stream_table(spark: SparkSession, source: str, table: str, target: str | None) -> DataFrame:
     out = target or fresh_shared_path(spark, "dropoff_alerts")
-    params = dict(min_drop=min_drop, min_recovery=min_recovery, min_points=min_points,
-                  points_per_day=points_per_day)
-    query = (export_stream(spark, stream_path(source, "interval_exports")).writeStream
-             .foreachBatch(lambda b, i: _alert_batch(b, i, out, params))
-             .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    alerts = os.path.join(out, "alerts")
-    schema = ("series_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-              "duration_points bigint, duration_days double, value_before double, "
-              "lowest double, value_after double, detected_batch bigint")
-    if not table_exists(spark, alerts):  # no batch had an alert to write
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(alerts)
+    start_alerts(export_stream(spark, stream_path(source, table)), out).awaitTermination()
+    return current_alerts(spark, out)
+
+
+def stream_dropoff_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the meter exports under ``source`` and return the drop-offs of every meter, open ones included."""
+    return _stream_table(spark, source, "interval_exports", target)
+
+
+def stream_feeder_outages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Stream the exports of the sites' main feeders and return their outages, open ones included."""
+    return _stream_table(spark, source, "feeder_exports", target)
