@@ -19,6 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ STEMS = (4, 5)
 LEAST_GAIN = 14.0
 #: Share of an entry's documents that have to be toxic.
 LEAST_SHARE = 0.7
+#: Penalty on the classifier's squared weights, against the mean loss of a document.
+RIDGE = 1e-5
 PATTERNS = {
     "shouting": re.compile(r"(?:\b[^\W\d_a-z]{3,}\b\W+){5}"),
     "exclaiming": re.compile(r"!{3,}"),
@@ -115,39 +119,31 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, prior: float, rounds:
     return toxic
 
 
-def fit_linear(found: list[list[int]], size: int, target: np.ndarray, ridge: float = 0.3) -> np.ndarray:
-    """Logistic weights, the constant last, that learn the probabilities ``target`` from sets of features."""
-    x = np.zeros((len(found), size + 1))
-    x[:, -1] = 1
-    for row, numbers in enumerate(found):
-        x[row, numbers] = 1
-    # equal rows count once, with the mean of their targets
-    x, place, n = np.unique(x, axis=0, return_inverse=True, return_counts=True)
-    target = np.bincount(place.ravel(), target) / n
-    w = np.zeros(size + 1)
-    penalty = np.full(size + 1, ridge)
-    penalty[-1] = 1e-6
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (n * (target - p)) - penalty * w
-        bend = (x * (n * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(bend, slope)
-        w += np.clip(step, -3, 3)
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
+def fit_linear(kinds: DataFrame, size: int) -> np.ndarray:
+    """Logistic weights of ``size`` features, the constant last, that learn probabilities.
+
+    ``kinds`` has a row for all documents with the same features: their numbers
+    ``found``, how many there are (``n``), and their probability ``target``.
+    """
+    names = CountVectorizerModel.from_vocabulary([str(i) for i in range(size)], "names", "features")
+    sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("target")).alias("weight")),
+                              F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("target"))).alias("weight"))))
+    rows = kinds.select(F.col("found").cast("array<string>").alias("names"), sides.alias("s")).select("names", "s.*")
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE, standardization=False, maxIter=50).fit(
+        names.transform(rows).where("weight > 0"))
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000, most_entries: int = 300,
-                   most_fitted: int = 20_000, lexicons: int = 10) -> DataFrame:
-    """doc_id, held_out, score, predicted and the posterior of the label model for each row of ``docs``.
+                   lexicons: int = 10) -> DataFrame:
+    """doc_id, held_out, score and predicted for each row of ``docs``.
 
     Labels (doc_id, toxic) are learned only where crc32 of the id's text leaves a
     remainder other than 0 by 5; ``held_out`` marks the rest, ids that are null
     among them.  At most ``most_labelled`` documents of each label are used, and
-    the classifier is fitted on at most ``most_fitted`` kinds of documents, those
-    with the most copies first.  Null and empty texts have no entries and get the
-    classifier's constant.  Without labels of both kinds all scores are 0.
+    the ``most_entries`` most telling entries are kept.  The label model and the
+    classifier learn from all documents.  Null and empty texts have no entries and
+    get the classifier's constant.  Without labels of both kinds all scores are 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -183,12 +179,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_0
     votes = (kinds["mask"].to_numpy()[:, None] >> np.arange(lexicons + len(PATTERNS)) & 1).astype(float)
     bad, total = sample.agg(F.sum("toxic"), F.count("*")).first()
     prior = known.agg(F.avg("toxic")).first()[0] if total else 0.1
-    posterior = dict(zip(kinds["mask"].tolist(),
-                         fit_label_model(votes, kinds["count"].to_numpy(float), min(max(prior, 1e-3), 0.5)).tolist()))
-
-    common = found.groupBy("found").count().orderBy(F.desc("count"), "found").limit(most_fitted).collect()
-    masks = [int(np.bitwise_or.reduce([1 << voter[i] for i in r["found"]] or [0])) for r in common]
-    weights = fit_linear([r["found"] for r in common], names, np.array([posterior[m] for m in masks]))
+    kinds["target"] = fit_label_model(votes, kinds["count"].to_numpy(float), min(max(prior, 1e-3), 0.5))
+    targets = F.broadcast(spark.createDataFrame(kinds[["mask", "target"]]))
+    equal = found.groupBy("found").agg(F.count("*").alias("n")).withColumn("mask", mask)
+    weights = fit_linear(checkpointed(equal.join(targets, "mask").select("found", "n", "target")), names)
     table = F.array(*[F.lit(float(w)) for w in weights])
     odds = F.aggregate("found", F.lit(float(weights[-1])), lambda s, i: s + F.get(table, i))
     return (result.withColumn("score", 1 / (1 + F.exp(-odds)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 import corpus_pipeline
@@ -127,6 +128,14 @@ def toxic_rows(rng, n):
     return rows
 
 
+def test_classifier_learns_from_rare_sets_by_their_number(spark):
+    # feature 0 stands in one large kind of documents, feature 1 in many kinds of one document each
+    rows = [([0], 3000, 0.95), ([], 3000, 0.05)] + [([1, *(2 + b for b in range(11) if i >> b & 1)], 1, 0.95) for i in range(2048)]
+    weights = weak_toxicity.fit_linear(spark.createDataFrame(rows, "found array<int>, n long, target double"), 13)
+    chance = lambda *found: 1 / (1 + np.exp(-weights[-1] - sum(weights[i] for i in found)))
+    assert abs(chance(0) - 0.95) < 0.03 and abs(chance(1) - 0.95) < 0.03 and abs(chance() - 0.05) < 0.03
+
+
 def test_toxicity_on_held_out_documents(spark):
     rows = toxic_rows(random.Random(10), 600)
     docs = table(spark, [(i, t) for i, t, _ in rows] + [(None, None), (9000, "")])
