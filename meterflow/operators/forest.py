@@ -150,7 +150,7 @@ class ForestArrays:
         threshold[idx[is_split]] = nodes["threshold"].to_numpy()[is_split]
         value[idx] = nodes["prediction"].to_numpy()
         roots = np.asarray(offsets, dtype=np.int64)
-        return cls(left, right, feature, threshold, value, roots, _max_depth(nodes))
+        return cls(left, right, feature, threshold, value, roots, _levels(left, right, roots))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Mean of the trees' leaf values for each row of ``x`` (rows x features)."""
@@ -164,15 +164,10 @@ class ForestArrays:
         return self.value[cur].mean(axis=1)
 
 
-def _max_depth(nodes: pd.DataFrame) -> int:
-    """Levels to descend: one more than the deepest split, walking parents before children."""
-    depth: dict[tuple[int, int], int] = {}
-    deepest = 0
-    for t, n, l, r in nodes.sort_values(["tree", "node"])[["tree", "node", "left", "right"]] \
-            .itertuples(index=False):
-        d = depth.get((t, n), 0)
-        if l >= 0:
-            depth[(t, l)] = d + 1
-            depth[(t, r)] = d + 1
-            deepest = max(deepest, d + 1)
-    return deepest + 1
+def _levels(left: np.ndarray, right: np.ndarray, roots: np.ndarray) -> int:
+    """Levels to descend from ``roots`` until every path has reached its leaf, which is its own child."""
+    levels, nodes = 1, np.asarray(roots)
+    while len(nodes := nodes[left[nodes] != nodes]):
+        nodes = np.concatenate([left[nodes], right[nodes]])
+        levels += 1
+    return levels

@@ -17,7 +17,7 @@ from meterflow.functions.timeparse import strip_blanks
 from meterflow.operators import cleaning, events, features, limits
 from meterflow.operators import sequence as seq
 from meterflow.operators.resample import resample_mean, summarise_buckets
-from meterflow.session import fresh_shared_path
+from meterflow.session import checkpointed, fresh_shared_path
 from meterflow.sources.tables import read_table
 from meterflow.sources.workbooks import (READINGS_CTE, WORKBOOK_ROWS_CTE, parse_workbook_rows,
                                          readings, readings_with_nulls)
@@ -135,19 +135,24 @@ def cleaned_history(spark: SparkSession, source: str, lo: float = 0.0,
     return cleaning.filter_valid_range(rows, lo, hi)
 
 
+def _numbered(kept: DataFrame) -> DataFrame:
+    kept = kept.select("series_id", "ts", "value")
+    return seq.index_rows(kept, "series_id", "ts").select("series_id", "ts", "value", "pos")
+
+
 def numbered_history(spark: SparkSession, source: str, lo: float = 0.0,
                      hi: float = 1000.0) -> DataFrame:
     """Range-cleaned history per building, numbered from 0 in time order."""
-    kept = cleaned_history(spark, source, lo, hi).select("series_id", "ts", "value")
-    return seq.index_rows(kept, "series_id", "ts").select("series_id", "ts", "value", "pos")
+    return _numbered(cleaned_history(spark, source, lo, hi))
 
 
 def write_clean_buildings(spark: SparkSession, source: str, target: str, lo: float = 0.0,
                           hi: float = 1000.0) -> dict[str, str]:
     """Write the per-building audit and the cleaned history under ``target`` (overwrite)."""
     paths = {"audit": f"{target}/outlier_audit", "history": f"{target}/clean_history"}
-    outlier_audit(spark, source, lo, hi).write.mode("overwrite").parquet(paths["audit"])
-    numbered_history(spark, source, lo, hi).write.mode("overwrite").parquet(paths["history"])
+    rows = checkpointed(readings_with_nulls(read_table(spark, source, "building_readings")))
+    cleaning.outlier_audit(rows, lo, hi).write.mode("overwrite").parquet(paths["audit"])
+    _numbered(cleaning.filter_valid_range(rows, lo, hi)).write.mode("overwrite").parquet(paths["history"])
     return paths
 
 
@@ -251,18 +256,22 @@ def range_check_by_limits(spark: SparkSession, source: str, target: str | None =
 
     Without ``target`` the review table goes to a new folder under the shared checkpoint folder.
     """
-    write_range_review(spark, source, target or fresh_shared_path(spark, "range-check"))
-    return checked_readings(spark, source)
+    checked = checkpointed(checked_readings(spark, source))
+    _write_review(checked, target or fresh_shared_path(spark, "range-check"))
+    return checked
 
 
-def write_range_review(spark: SparkSession, source: str, target: str) -> str:
-    """Write readings outside their limits to a review table under ``target`` (overwrite)."""
+def _write_review(checked: DataFrame, target: str) -> str:
     path = f"{target}/range_review"
-    checked_readings(spark, source).where(F.col("verdict") != F.lit("ok")) \
-        .write.mode("overwrite").parquet(path)
+    checked.where(F.col("verdict") != F.lit("ok")).write.mode("overwrite").parquet(path)
     return path
 
 
+def write_range_review(spark: SparkSession, source: str, target: str) -> str:
+    """Write readings outside their limits to a review table under ``target`` (overwrite)."""
+    return _write_review(checked_readings(spark, source), target)
+
+
 RANGE_CHECK_BY_LIMITS_SQL = _READINGS + """,
 eff AS (
   SELECT r.series_id, r.ts, r.value, l.limit_id, l.lo, l.hi,
