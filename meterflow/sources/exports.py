@@ -37,11 +37,15 @@ def parse_exports(raw: DataFrame) -> DataFrame:
 
 def clean_intervals(raw: DataFrame) -> DataFrame:
     """One row per ``(series_id, ts)`` among rows whose time parses; latest file and line win."""
-    valid = parse_exports(raw).where(F.col("ts").isNotNull())
+    return latest_lines(parse_exports(raw).where(F.col("ts").isNotNull()))
+
+
+def latest_lines(rows: DataFrame) -> DataFrame:
+    """One row per ``(series_id, ts)`` of parsed intervals, from the latest file and line."""
     winner = F.max_by(
         F.struct("avg_value", "min_value", "max_value", "source_file", "line_no"),
         F.struct("source_file", "line_no"))
-    return (valid.groupBy("series_id", "ts").agg(winner.alias("w"))
+    return (rows.groupBy("series_id", "ts").agg(winner.alias("w"))
             .select("series_id", "ts", "w.avg_value", "w.min_value", "w.max_value",
                     "w.source_file", "w.line_no"))
 

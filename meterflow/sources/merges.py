@@ -19,6 +19,8 @@ Two forms are offered:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,19 +64,25 @@ def merge_workbook_batches(spark: SparkSession, source: str, target: str | None
 
 
 def write_merge(spark: SparkSession, table_path: str, raw: DataFrame) -> None:
-    """Merge whole workbooks (raw rows) into the table stored at ``table_path``.
+    """Merge whole workbooks (raw rows) into the table stored at ``table_path``."""
+    merge_months(spark, table_path, merged_readings(raw), _winners)
+
+
+def merge_months(spark: SparkSession, table_path: str, rows: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``rows`` (series_id, ts and more) into the table stored at ``table_path``, by month.
 
-    Only the months that the workbooks touch are read and replaced; the files of
-    other months stay.  A month's old files are removed once all new ones are
-    written, so a job that stops while it writes leaves the table as it was.
+    ``latest`` reduces stored and new rows to one for each series and time; ``rows``
+    have passed it already.  Only the months that they touch are read and replaced;
+    the files of other months stay.  A month's old files are removed once all new
+    ones are written, so a job that stops while it writes leaves the table as it was.
     """
     month = (F.year("ts") * 100 + F.month("ts")).alias("month")
-    merged = checkpointed(merged_readings(raw).select("*", month))
+    merged = checkpointed(rows.select("*", month))
     if table_exists(spark, table_path):
         touched = [r["month"] for r in merged.select("month").distinct().collect()]  # as many as the calendar has
-        stored = spark.read.parquet(table_path).where(F.col("month").isin(touched)).drop("month")
+        stored = spark.read.schema(merged.schema).parquet(table_path).where(F.col("month").isin(touched)).drop("month")
         # written first, since a job can't replace files that it reads
-        merged = checkpointed(_winners(stored.unionByName(merged.drop("month"))).select("*", month))
+        merged = checkpointed(latest(stored.unionByName(merged.drop("month"))).select("*", month))
     (merged.repartition("month", F.pmod(F.xxhash64("series_id"), F.lit(FILES_PER_MONTH)))
      .write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_path))
 

@@ -2,7 +2,7 @@
 
 Rows arrive in any order; some arrive days late.  A reading counts when its
 earliest received copy reached the platform no later than ``late_limit``
-after the end of its hour; later readings go to a late-row table and never
+after the end of its hour; later rows go to a late-row table and never
 change a result.  Because the earliest copy of a reading is also the first to
 pass the limit, the decision per row needs only the row itself, and the
 hourly table is an aggregate over the counted rows kept once per reading.
@@ -76,6 +76,17 @@ def current_hourly(spark: SparkSession, target: str) -> DataFrame:
     return hourly_energy(spark.read.parquet(os.path.join(target, "counted")))
 
 
+def late_readings(spark: SparkSession, target: str) -> DataFrame:
+    """Earliest copy of every reading that came too late to count, as of the batches so far under ``target``.
+
+    A late copy of a reading that was counted in time is not among them.
+    """
+    rows = spark.read.parquet(os.path.join(target, "late"))
+    first = rows.groupBy("series_id", "ts").agg(F.min(F.struct("received_at", "value")).alias("f"))
+    counted = spark.read.parquet(os.path.join(target, "counted"))
+    return first.join(counted, ["series_id", "ts"], "left_anti").select("series_id", "ts", "f.value", "f.received_at")
+
+
 def stream_building_hourly(spark: SparkSession, source: str, target: str | None = None,
                            late_limit: dt.timedelta = DEFAULT_LATE_LIMIT) -> DataFrame:
     """Read the workbook rows under ``source`` as a stream and return hourly energy per building."""
@@ -86,8 +97,8 @@ def stream_building_hourly(spark: SparkSession, source: str, target: str | None
     return current_hourly(spark, out)
 
 
-# Reference result over the whole table, as a batch.
-STREAM_BUILDING_HOURLY_SQL = """
+# Reference results over the whole table, as a batch.
+_FIRST_COPIES = """
 WITH wb AS (
   SELECT sheet AS series_id,
          coalesce(try_strptime(trim(date_text, ' ' || chr(9)), '%m/%d/%y %I:%M %p'),
@@ -97,7 +108,11 @@ WITH wb AS (
 first AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY series_id, ts ORDER BY received_at, value) AS rn
-    FROM wb WHERE ts IS NOT NULL AND value IS NOT NULL) WHERE rn = 1),
+    FROM wb WHERE ts IS NOT NULL AND value IS NOT NULL) WHERE rn = 1)"""
+LATE_READINGS_SQL = _FIRST_COPIES + """
+SELECT series_id, ts, value, received_at FROM first
+WHERE received_at > date_trunc('hour', ts) + INTERVAL 1 HOUR + INTERVAL 2 DAY"""
+STREAM_BUILDING_HOURLY_SQL = _FIRST_COPIES + """,
 counted AS (
   SELECT series_id, date_trunc('hour', ts) AS hour, value FROM first
   WHERE received_at <= date_trunc('hour', ts) + INTERVAL 1 HOUR + INTERVAL 2 DAY)

@@ -1,6 +1,6 @@
 """Drop-off alerts raised while export rows stream in, and while the load is still low.
 
-Each micro-batch of export rows is added to the interval candidate table (as in
+Each micro-batch of export rows is merged into the clean interval table (as in
 :mod:`meterflow.streaming.intervals_stream`).  Then the meters that received rows
 are examined again over all their intervals so far, so late and revised rows
 count like any other.  A drop that has lasted long enough is an open alert; it
@@ -22,12 +22,11 @@ from meterflow.operators import events
 from meterflow.operators import sequence as seq
 from meterflow.session import fresh_shared_path
 from meterflow.sources.tables import stream_path
-from meterflow.streaming.intervals_stream import _write_batch as write_candidates
-from meterflow.streaming.intervals_stream import current_intervals, export_stream
+from meterflow.streaming.intervals_stream import current_intervals, export_stream, store_batch
 
 
 def _alert_batch(batch: DataFrame, batch_id: int, target: str, params: dict) -> None:
-    write_candidates(batch, batch_id, target)
+    store_batch(batch, batch_id, target)
     touched = batch.select(F.col("external_point_id").alias("series_id")).distinct()
     loads = current_intervals(batch.sparkSession, target).join(touched, "series_id", "left_semi") \
         .where(F.col("avg_value").isNotNull())

@@ -55,8 +55,9 @@ def test_building_hourly_stream_matches_reference(spark, sf_small, scratch):
     got = buildings_stream.stream_building_hourly(spark, sf_small, os.path.join(scratch, "h"))
     assert_same_rows(got, duck_result(buildings_stream.STREAM_BUILDING_HOURLY_SQL, sf_small),
                      rel=1e-9)
-    late = spark.read.parquet(os.path.join(scratch, "h", "late"))
-    assert late.where(~F.col("late")).count() == 0
+    late = duck_result(buildings_stream.LATE_READINGS_SQL, sf_small)
+    assert len(late)
+    assert_same_rows(buildings_stream.late_readings(spark, os.path.join(scratch, "h")), late)
 
 
 def test_incremental_merges_equal_backfill(spark, sf_small, scratch):
@@ -86,6 +87,20 @@ def test_incremental_merges_equal_backfill(spark, sf_small, scratch):
                      duck_result(merges.MERGE_WORKBOOK_BATCHES_SQL, sf_small))
 
 
+def test_a_batch_leaves_other_months_alone(spark, sf_small, scratch):
+    raw = read_table(spark, sf_small, "interval_exports")
+    intervals_stream.store_batch(raw, 0, scratch)
+    path = os.path.join(scratch, "intervals")
+    files = lambda: {m: sorted(os.listdir(os.path.join(path, m))) for m in os.listdir(path) if m.startswith("month=")}
+    before = files()
+    intervals_stream.store_batch(raw.where(F.trim("time_text").rlike("^0?9/[0-9]+/2024 ")), 1, scratch)
+    after = files()
+    assert [m for m in before if before[m] != after[m]] == ["month=202409"]
+    intervals_stream.store_batch(raw.where("false"), 2, scratch)
+    assert files() == after
+    assert_same_rows(intervals_stream.current_intervals(spark, scratch), ingest_interval_exports(spark, sf_small).toPandas())
+
+
 def test_streams_read_files_and_folders(spark, sf_small, scratch):
     read_table(spark, sf_small, "interval_exports").repartition(3).write.parquet(os.path.join(scratch, "interval_exports.parquet"))
     want = ingest_interval_exports(spark, sf_small).toPandas()
