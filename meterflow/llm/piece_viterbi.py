@@ -33,6 +33,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Shift of the ranks in Zipf's law.
 RANK_SHIFT = 2.7
+#: Characters up to which a word is remembered; longer ones, as texts without spaces are made of, rarely come again.
+LONGEST_KEPT = 64
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,11 @@ class PieceEncoder(dict):
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        ids = self[word] = array("i", self.best_path(word)).tobytes()
+        ids = array("i", self.best_path(word)).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self._most:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

@@ -35,6 +35,8 @@ MAGIC = b"DACT"
 RANK_BLOCK = 512
 #: Ids that are packed at a time; a multiple of 8, so that slices end on whole bytes.
 SLICE = 1 << 20
+#: Characters up to which a word is remembered; longer ones, as texts without spaces are made of, rarely come again.
+LONGEST_KEPT = 64
 
 
 def chunk_widths(ids: np.ndarray) -> list[int]:
@@ -195,9 +197,10 @@ class WordEncoder(dict):
             ids = self._marks[line] + self._letters(core)
         else:
             ids = self._letters(" " + core)
-        if len(self) >= self._most:
-            self.clear()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self._most:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -31,6 +31,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_REVISIT = 100
 #: Bytes given to the decompressor at a time.
 STEP = 1 << 16
+#: Records, and bytes of their payloads, after which a batch of rows is handed over.
+BATCH_RECORDS, BATCH_BYTES = 1000, 64_000_000
 
 
 @dataclass
@@ -219,17 +221,21 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 h.get("warc-target-uri"), page(h.get("warc-refers-to")), size, digest,
                 item.payload if payloads and not revisit else None)
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                rows = []
+                rows, size = [], 0
                 for item in salvage(content.as_buffer().to_pybytes()):
                     rows.append(row(name, item))
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                        rows = []
+                    size += len(rows[-1][-1] or b"")
+                    if len(rows) >= BATCH_RECORDS or size >= BATCH_BYTES:
+                        yield table(rows)
+                        rows, size = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                    yield table(rows)
 
     return read_files(spark, path).mapInArrow(
         read, "path string, start long, end long, reason string, record_type string, page_id long, url string, "

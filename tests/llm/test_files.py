@@ -35,8 +35,10 @@ def test_word_encoder_equals_the_tokenizer():
     rng = random.Random(2)
     cases = ["", "\n", "a\nb", " a b", "a  b", "a \t b", "x\n\ny z", "\nq r", "it's  ok, 12 3.", "<|endoftext|> a<|endoftext|>"]
     cases += ["".join(rng.choice("ab é.,'s \n\t 1") for _ in range(rng.randint(1, 60))) for _ in range(2000)]
+    cases += ["日本語の文" * 40, "a " + "xyz" * 50 + "\n" + "é" * 90 + "."]
     for case in cases:
         assert np.frombuffer(encoder.encode(case), np.uint32).tolist() == whole.encode(case, add_special_tokens=False).ids, repr(case)
+    assert max(map(len, encoder)) <= token_codes.LONGEST_KEPT
 
 
 def test_token_files_in_order(spark, scratch):

@@ -41,6 +41,8 @@ def test_pieces_equal_the_library_and_decode():
             ids = encoder.encode(text)
             assert ids.tolist() == library.encode(text), repr(text)
             assert not byte_fallback or encoder.decode(ids) == text
+        long = "abcé" * 100
+        assert encoder.encode(long).tolist() == library.encode(long) and max(map(len, encoder)) <= piece_viterbi.LONGEST_KEPT
 
 
 def test_piece_columns(spark):
