@@ -57,13 +57,18 @@ def repeated_words(words: Column) -> Column:
     return let(windows, count)
 
 
+def count_buckets(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``bucket``, its number in all texts (``raw``) and in those labelled good (``good``)."""
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("good", F.lit(1))
+    # labels grow with the corpus, so they are never to be sent to every executor, however small they may look
+    return (docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
+            .select("good", F.explode(let(text_words(F.col("text")), buckets)).alias("bucket"))
+            .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
+
+
 def learn_weights(docs: DataFrame, labels: DataFrame) -> list[float] | None:
     """Log ratio of each bucket's share in trusted texts to its share in all texts."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("good", F.lit(1))
-    # labels grow with the corpus, so Spark decides by their size how to join them
-    counts = (docs.select("doc_id", "text").join(good, "doc_id", "left")
-              .select("good", F.explode(let(text_words(F.col("text")), buckets)).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("good").alias("good")).collect())  # a row a bucket
+    counts = count_buckets(docs, labels).collect()  # a row a bucket
     trusted, raw = sum(r["good"] for r in counts), sum(r["raw"] for r in counts)
     if not trusted:
         return None
