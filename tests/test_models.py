@@ -9,11 +9,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from meterflow.operators import forest, portable
 from meterflow.operators.recursive import recursive_steps
-from meterflow.plans import hourly_model, model_fits, weekly
+from meterflow.plans import backtest, hourly_model, model_fits, weekly
 
 SMALL = forest.ForestPreset("small", ("x1", "x2"), "label", trees=12, depth=6, seed=7)
 
@@ -38,6 +39,22 @@ def test_node_arrays_match_mllib(spark):
     assert np.allclose(mine, native["prediction"].to_numpy(), rtol=1e-12, atol=1e-9)
 
 
+def test_large_forest_is_the_mean_of_its_parts(spark, scratch):
+    df = _toy(spark)
+    model = forest.forest_fit(df, replace(SMALL, trees=23))
+    parts = forest.forest_parts(model)
+    assert [part.getNumTrees for part in parts] == [10, 10, 3]
+    model.write().save(os.path.join(scratch, "model"))
+    scored = forest.forest_predict(PipelineModel.load(os.path.join(scratch, "model")), df)
+    assert scored.columns == [*df.columns, "prediction"]
+    native = scored.toPandas()
+    arrays = forest.ForestArrays.of(spark, model)
+    assert len(arrays.roots) == 23
+    assert np.allclose(arrays.predict(native[["x1", "x2"]].to_numpy()), native["prediction"], rtol=1e-12, atol=1e-9)
+    leaves = backtest.leaves(model, df)
+    assert leaves.count() == 23 * df.count() and leaves.agg(F.max("tree")).first()[0] == 22
+
+
 def test_onnx_export_agrees_with_native(spark):
     df = _toy(spark)
     model = forest.forest_fit(df, SMALL)
