@@ -9,8 +9,11 @@ under all of these orders before its sets are compared:
   tokens, those with the smallest hashes, so only that share is ever moved.
 * by falling hash and by a second hash, tested where candidates meet.
 
-Exact copies are one candidate.  Candidates that are connected by shared tokens
-meet in one task, or, when there are too many, block by block.  There a search
+Exact copies are one candidate.  In a large corpus most documents share some
+rare token with an unrelated one.  So candidates also compare sketches, which
+count each set's tokens in a few bins: similar sets have similar counts.  Those
+that are connected by shared tokens and similar sketches meet in one task, or,
+when there are too many, block by block.  There a search
 from neighbour to neighbour compares each document only with those not yet
 reached, so a large group of near copies never makes all its pairs.
 """
@@ -33,6 +36,10 @@ from meterflow.session import ship_package
 WORDS, LEAST = 3, 90
 #: Share of all tokens that the order by rarity ranks first, as a multiple of the share that similar sets can differ in.
 RANKED = 1.6
+#: Bins of a sketch.
+BINS = 64
+#: Documents with a common first token whose sketches are compared; more of them are taken for one group as they are.
+SKETCHED = 30_000
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -125,30 +132,72 @@ def group_links(sets: list[np.ndarray], least: int = LEAST) -> np.ndarray:
     return group
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """How many ``tokens`` fall into each bin, 255 at most."""
+    return np.minimum(np.bincount((tokens % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the first member of each place's group, after the groups of each pair of places have been joined."""
+    while len(apart := np.flatnonzero(group[a] != group[b])):
+        one, other = group[a[apart]], group[b[apart]]
+        np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+        while (group != (nearer := group[group])).any():
+            group = nearer
+    return group
+
+
+def sketch_groups(token: np.ndarray, n: np.ndarray, sketches: np.ndarray, least: int = LEAST) -> np.ndarray:
+    """For each row, the place of the first row that sets similar by their sketches lead to.
+
+    Only rows of the same ``token`` are compared.  They stand together, by rising
+    set size ``n``.  Two sets differ in at least as many tokens as their counts do.
+    """
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        apart = np.abs(sketches[a].astype(np.int16) - sketches[b]).sum(axis=1)
+        return (100 + least) * apart <= (100 - least) * (n[a] + n[b])
+
+    starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    sizes = np.diff(np.append(starts, len(token)))
+    first, end = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes)
+    rows = np.arange(len(token))
+    group = np.where(alike(rows, first), first, rows)
+    # where rows are unlike the first one, all pairs of similar sizes are compared, those at the same distance at once
+    left, step = rows[np.repeat(np.logical_or.reduceat(group != first, starts), sizes)], 1
+    while len(left := left[left + step < end[left]]) and len(left := left[least * n[left + step] <= 100 * n[left]]):
+        a = left[group[left] != group[left + step]]
+        a = a[alike(a, a + step)]
+        group = _join(group, a, a + step)
+        step += 1
+    return group
+
+
 def _describe(docs: DataFrame, words: int, least: int) -> DataFrame:
-    """Per document its set's size and fingerprint, and the tokens that the order by rarity needs."""
+    """Per document its set's size, fingerprint and sketch, and the tokens that the order by rarity needs."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         below = np.uint64(min(int(RANKED * (100 - least) / 100 * 2 ** 64), 2 ** 64 - 1))
         for batch in batches:
-            sizes, prints, tokens = [], [], []
+            sizes, prints, sketches, tokens = [], [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py(), words)
                 sizes.append(len(own))
                 prints.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+                sketches.append(sketch(own))
                 tokens.append(own[:max(int(np.searchsorted(own, below)), int(prefix_size(len(own), least)))].view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32()),
                                              pa.array(np.concatenate(tokens), pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                 pa.array(prints, pa.binary()), lists], ["doc_id", "text_key", "n", "print", "tokens"])
+                 pa.array(prints, pa.binary()), pa.array(sketches, pa.binary()), lists],
+                ["doc_id", "text_key", "n", "print", "sketch", "tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n long, print binary, tokens array<long>")
+    return docs.mapInArrow(describe, f"doc_id {id_type}, text_key long, n long, print binary, sketch binary, tokens array<long>")
 
 
 def _candidate_groups(rows: DataFrame, copies: DataFrame, least: int) -> DataFrame:
-    """``node`` and ``component`` of the nodes that share a first token by rarity with another node."""
+    """``node`` and ``component`` of the nodes that share a first token by rarity with another node of a similar sketch."""
     tokens = rows.where("n > 0").select("row", "n", F.size("tokens").alias("held"), F.explode("tokens").alias("token"))
     seen = tokens.groupBy("token").agg(F.count("*").alias("seen")).where("seen > 1")
     # seen grows with the corpus, so it is never to be sent to every executor, however small it may look
@@ -160,8 +209,35 @@ def _candidate_groups(rows: DataFrame, copies: DataFrame, least: int) -> DataFra
     room = n - F.floor((least * n + 99) / 100) + 1 - (F.col("held") - F.col("shared"))
     first = common.join(shared, "row").where(room > 0).withColumn("place", place).where(F.col("place") <= room)
     first = stored(first.select("row", "token"), "first-tokens")
-    lowest = first.groupBy("token").agg(F.min("row").alias("b"), F.count("*").alias("k")).where("k > 1")
-    return connected_components(first.join(lowest, "token").select(F.col("row").alias("a"), "b"))
+    # near copies share many tokens: one is enough for each set of rows
+    shared = first.groupBy("token").agg(F.min("row").alias("b"), F.count("*").alias("k"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    shared = shared.where("k > 1").groupBy("b", "k", "rows").agg(F.min("token").alias("token")).drop("rows")
+    met = stored(first.join(shared.hint("merge"), "token"), "shared-tokens")
+    few = (met.where(F.col("k") <= SKETCHED).select("row", "token").join(rows.select("row", "n", "sketch").hint("merge"), "row")
+           .repartition("token").sortWithinPartitions("token", "n"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(table: pa.Table) -> pa.RecordBatch:
+            row, token, n = (table.column(c).to_numpy() for c in ("row", "token", "n"))
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            group = sketch_groups(token, n, sketches, least)
+            linked = np.flatnonzero(group != np.arange(len(group)))
+            return pa.RecordBatch.from_arrays([pa.array(row[linked]), pa.array(row[group[linked]])], ["a", "b"])
+
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest else table
+            token = table.column("token").to_numpy()
+            whole = int(np.searchsorted(token, token[-1])) if len(token) else 0  # the last group may go on
+            if whole:
+                yield links(table.slice(0, whole))
+            rest = table.slice(whole)
+        if rest:
+            yield links(rest)
+
+    many = met.where(F.col("k") > SKETCHED).select(F.col("row").alias("a"), "b")
+    return connected_components(few.select("row", "token", "n", "sketch").mapInArrow(compare, "a long, b long").unionByName(many))
 
 
 def link_similar(docs: DataFrame, words: int = WORDS, least: int = LEAST, block_shingles: int = 4_000_000) -> DataFrame:

@@ -103,6 +103,32 @@ def test_near_copies_by_other_lengths_and_limits(spark):
         assert sorted(map(tuple, got.collect()), key=repr) == brute_groups(texts, 5, 80)
 
 
+def test_unrelated_documents_with_a_common_token_stay_apart():
+    rng = np.random.default_rng(4)
+    sets = []
+    for _ in range(30):  # made-up sets in families; members of a family differ in a few tokens
+        own = rng.integers(0, 2 ** 63, 300).astype(np.uint64)
+        sets += [np.unique(np.concatenate([own[k:], rng.integers(0, 2 ** 63, k).astype(np.uint64)])) for k in (0, 4, 8, 12)]
+    token = rng.integers(0, 3, len(sets))
+    order = np.lexsort(([len(s) for s in sets], token))
+    sketches = np.array([np.frombuffer(jaccard_orders.sketch(sets[i]), np.uint8) for i in order])
+    group = jaccard_orders.sketch_groups(token[order], np.array([len(sets[i]) for i in order]), sketches)
+    found = {(token[i], order[g]): set() for i, g in zip(order, group)}
+    for i, g in zip(order, group):
+        found[token[i], order[g]].add(i)
+    want = {(t, f): {i for i in range(4 * f, 4 * f + 4) if token[i] == t} for t in range(3) for f in range(30)}
+    assert sorted(map(sorted, found.values())) == sorted(sorted(w) for w in want.values() if w)
+
+
+def test_shared_tokens_alone_make_no_group(spark):
+    rng = random.Random(8)
+    # made-up texts in a chain: each shares half of its words with the next one, but none is a near copy
+    parts = [sentence(rng, 60) for _ in range(41)]
+    rows = table(spark, [(i, f"{a} {b}") for i, (a, b) in enumerate(zip(parts, parts[1:]))])
+    sets = jaccard_orders._describe(rows.selectExpr("doc_id", "text", "doc_id AS text_key"), 3, 90).withColumnRenamed("doc_id", "row")
+    assert jaccard_orders._candidate_groups(sets, sets.where("false").select("row"), 90).count() == 0
+
+
 def test_pipeline_drops_edited_and_extended_copies(spark):
     rng = random.Random(13)
     first, second = sentence(rng, 200).split(), sentence(rng, 500)
