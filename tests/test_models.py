@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from meterflow.operators import forest, portable
+from meterflow.operators import deep_forest, forest, portable
 from meterflow.operators.recursive import recursive_steps
 from meterflow.plans import backtest, hourly_model, model_fits, weekly
 
@@ -55,6 +55,39 @@ def test_large_forest_is_the_mean_of_its_parts(spark, scratch):
     assert leaves.count() == 23 * df.count() and leaves.agg(F.max("tree")).first()[0] == 22
 
 
+def test_deep_forest_stays_in_tables(spark, scratch, monkeypatch):
+    monkeypatch.setattr(deep_forest, "ROWS_PER_PART", 150)
+    df = _toy(spark)
+    deep = replace(SMALL, depth=30)
+    model = forest.forest_fit(df, deep)
+    assert not forest.forest_parts(model)  # no stage that holds the trees on the driver
+    nodes = forest.node_table(spark, model).toPandas()
+    sizes = nodes.groupby("tree")["left"].agg(nodes="size", leaves=lambda left: (left < 0).sum())
+    assert len(sizes) == 12 and (sizes["nodes"] == 2 * sizes["leaves"] - 1).all() and (sizes["leaves"] > 64).all()
+    again = forest.node_table(spark, forest.forest_fit(df, deep)).toPandas()
+    order = ["tree", "node"]
+    pd.testing.assert_frame_equal(nodes.sort_values(order, ignore_index=True), again.sort_values(order, ignore_index=True))
+
+    model.write().save(os.path.join(scratch, "model"))
+    scored = forest.forest_predict(PipelineModel.load(os.path.join(scratch, "model")), df)
+    assert scored.columns == [*df.columns, "prediction"]
+    found = scored.toPandas()
+    arrays = forest.ForestArrays.of(spark, model)
+    assert len(found) == 400
+    assert np.allclose(arrays.predict(found[["x1", "x2"]].to_numpy()), found["prediction"], rtol=1e-12, atol=1e-9)
+    assert ((found["prediction"] - found["label"]) ** 2).mean() < 0.02 * found["label"].var()
+    leaves = backtest.leaves(model, df)
+    assert leaves.count() == 12 * 400 and leaves.select("tree", "leaf").distinct().count() <= sizes["leaves"].sum()
+
+
+def test_branches_split_until_labels_are_equal():
+    bins = np.array([[0, 0, 1, 1, 2, 0], [0, 1, 0, 1, 0, 0]], np.uint8)
+    label, drawn, root = np.array([1.0, 2, 3, 4, 5, 7]), np.array([1, 3, 1, 1, 2, 1]), np.array([0, 0, 0, 0, 0, 2])
+    grown = deep_forest.grow_branches(bins, label, drawn, root, np.array([0.0, 8.0, 0.0]), 9, 3)
+    assert grown["value"][:3].tolist() == [24 / 8, 8.0, 7.0] and (grown["left"][1:3] == -1).all()
+    assert sorted(grown["value"][3:][grown["left"][3:] < 0]) == [1, 2, 3, 4, 5]
+
+
 def test_onnx_export_agrees_with_native(spark):
     df = _toy(spark)
     model = forest.forest_fit(df, SMALL)
