@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import deep_forest, forest, portable
 from meterflow.operators.recursive import recursive_steps
 from meterflow.plans import backtest, hourly_model, model_fits, weekly
+from meterflow.session import ship_package
 
 SMALL = forest.ForestPreset("small", ("x1", "x2"), "label", trees=12, depth=6, seed=7)
 
@@ -80,6 +84,15 @@ def test_deep_forest_stays_in_tables(spark, scratch, monkeypatch):
     assert leaves.count() == 12 * 400 and leaves.select("tree", "leaf").distinct().count() <= sizes["leaves"].sum()
 
 
+def test_package_is_shipped_once_by_parallel_fits():
+    sent, settings = [], {}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(addPyFile=lambda path: (time.sleep(0.05), sent.append(path))))
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(ship_package, [session] * 8))
+    assert len(sent) == 1
+
+
 def test_branches_split_until_labels_are_equal():
     bins = np.array([[0, 0, 1, 1, 2, 0], [0, 1, 0, 1, 0, 0]], np.uint8)
     label, drawn, root = np.array([1.0, 2, 3, 4, 5, 7]), np.array([1, 3, 1, 1, 2, 1]), np.array([0, 0, 0, 0, 0, 2])
