@@ -48,6 +48,13 @@ def test_text_is_parsed_once(spark, sf_small):
     assert plan.count("regexp_replace") <= 4
 
 
+def test_parsing_is_compiled_and_builds_no_table_of_letter_cases(spark):
+    text = spark.createDataFrame([("1/2/2024 5:00:00 pm",)], "text string")
+    for layout in ("meter", "workbook", "iso"):
+        plan = with_parsed_time(text, "text", "ts", layout)._jdf.queryExecution().optimizedPlan().toString()
+        assert not any(name in plan for name in ("upper(", "lower(", "lambda"))
+
+
 def test_naive_times_ignore_the_session_zone(spark):
     gap = dt.datetime(2025, 3, 9, 2, 30)  # a time that New York's clocks skip
     keys = spark.createDataFrame([("m",)], "series_id string")
