@@ -15,7 +15,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from meterflow.operators import deep_forest, forest, portable
+from meterflow.operators import deep_forest, forest, portable, recursive
 from meterflow.operators.recursive import recursive_steps
 from meterflow.plans import backtest, hourly_model, model_fits, weekly
 from meterflow.session import ship_package
@@ -170,6 +170,23 @@ def test_recursive_forecast_shape_and_range(spark):
     assert fc.prediction.max() <= table.label.max() + 1e-9
 
 
+def test_deep_forest_forecasts_without_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(deep_forest, "ROWS_PER_PART", 300)
+    monkeypatch.setattr(recursive, "SERIES_PER_TASK", 2)
+    table = hourly_model.feature_rows(_seasonal_readings(spark, days=12)).checkpoint()
+    preset = replace(forest.HOURLY, trees=4, depth=12)
+    model = forest.forest_fit(table, preset)
+    seeds = hourly_model.seeds_of(table)
+    arrays = forest.ForestArrays.of(spark, model)
+    want = recursive_steps(seeds.toPandas(), arrays.predict, preset.features, 30)
+    monkeypatch.setattr(forest.ForestArrays, "of", None)  # it fetches all nodes
+    got = recursive.recursive_forecast(seeds, model, preset.features, 30).toPandas()
+    order = ["series_id", "step"]
+    got, want = (t.sort_values(order, ignore_index=True) for t in (got, want))
+    assert len(got) == 3 * 30 and got[[*order, "ts"]].equals(want[[*order, "ts"]].astype(got[[*order, "ts"]].dtypes))
+    assert np.allclose(got["prediction"], want["prediction"], rtol=1e-9)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_weekly_peak_is_max_of_full_forecast(spark, data_root, scale):
     from meterflow.sources.exports import intervals
